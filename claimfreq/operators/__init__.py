@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame operators: preparation, ordered (prefix-sum)
+metrics, binning, encoding, splitting, profiling, edits, GLMs and boosting."""

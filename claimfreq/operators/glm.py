@@ -182,6 +182,22 @@ def _kernel(beta: np.ndarray, posmap: np.ndarray, lin_cols: np.ndarray, family:
     return run, size
 
 
+def _pinv(A: np.ndarray) -> np.ndarray:
+    """Pseudo-inverse of a symmetric information matrix after scaling it to a
+    unit diagonal, so that columns on very different scales (a linear term next
+    to 0/1 dummies) do not decide which directions count as singular. Columns
+    that are never active (zero diagonal) get zero rows and columns."""
+    d = np.sqrt(np.clip(np.diag(A), 0.0, None))
+    live = d > 0
+    out = np.zeros_like(A)
+    if not live.any():
+        return out
+    Al = A[np.ix_(live, live)] / np.outer(d[live], d[live])
+    inv = np.linalg.pinv(Al, rcond=1e-10, hermitian=True)
+    out[np.ix_(live, live)] = inv / np.outer(d[live], d[live])
+    return out
+
+
 def _pass(rows: DataFrame, beta, posmap, lin_cols, family, alpha, robust):
     p = beta.shape[0]
     func, size = _kernel(beta, posmap, lin_cols, family, alpha, robust)
@@ -244,18 +260,32 @@ def fit_glm(
             beta[0] = math.log(m / (1 - m))
         a = float(alpha or 0.0)
         prev_dev = None
+        prev_beta = None
         converged = False
+        halvings = 0
         it = 0
         while True:
             it += 1
             A, b, s, M = _pass(cached, beta, posmap, lin_cols, family, a, robust)
             dev = s[2]
+            if (
+                prev_dev is not None
+                and family != "gaussian"
+                and dev > prev_dev + 1e-9 * (abs(prev_dev) + 1.0)
+                and halvings < 12
+                and it < max_iter
+            ):
+                # the full Newton step overshot: go back half way and re-evaluate
+                beta = 0.5 * (beta + prev_beta)
+                halvings += 1
+                continue
+            halvings = 0
             if family == "gaussian" and it >= 2:
                 converged = True
             elif prev_dev is not None and abs(dev - prev_dev) / (abs(dev) + 0.1) < tol:
                 converged = True
             if converged or it >= max_iter:
-                bread = np.linalg.pinv(A, rcond=1e-12, hermitian=True)
+                bread = _pinv(A)
                 ident = np.diag(A) > 0
                 return GlmFit(
                     family=family,
@@ -275,8 +305,8 @@ def fit_glm(
                     converged=converged,
                     identified=ident,
                 )
-            prev_dev = dev
-            beta = np.linalg.pinv(A, rcond=1e-12, hermitian=True) @ b
+            prev_dev, prev_beta = dev, beta
+            beta = _pinv(A) @ b
     finally:
         if persist:
             cached.unpersist()
