@@ -92,7 +92,8 @@ def bin_bounds(bin_col: str | Column, edges: list[float]) -> tuple[Column, Colum
         e = float(edges[0]) if edges else None
         return F.when(b.isNotNull(), F.lit(e)), F.when(b.isNotNull(), F.lit(e))
     arr = F.array(*[F.lit(float(e)) for e in edges])
-    return F.element_at(arr, b + 1), F.element_at(arr, b + 2)
+    # guard explicitly: element_at over a literal array does not return NULL for a NULL index
+    return F.when(b.isNotNull(), F.try_element_at(arr, b + 1)), F.when(b.isNotNull(), F.try_element_at(arr, b + 2))
 
 
 def equal_width_edges(lo: float, hi: float, k: int) -> list[float]:

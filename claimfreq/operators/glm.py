@@ -202,10 +202,9 @@ def _pass(rows: DataFrame, beta, posmap, lin_cols, family, alpha, robust):
     p = beta.shape[0]
     func, size = _kernel(beta, posmap, lin_cols, family, alpha, robust)
     parts = rows.mapInArrow(func, "k int, v double")
-    got = parts.groupBy("k").agg(F.sum("v").alias("v")).collect()
+    got = parts.groupBy("k").agg(F.sum("v").alias("v")).toArrow()
     acc = np.zeros(size)
-    for r in got:
-        acc[r["k"]] = r["v"]
+    acc[got.column("k").to_numpy()] = got.column("v").to_numpy()
     A = acc[: p * p].reshape(p, p)
     b = acc[p * p : p * p + p]
     s = acc[p * p + p : p * p + p + 8]

@@ -186,55 +186,61 @@ def exact_quantiles(
     partition_by: list[str] | tuple[str, ...] = (),
 ) -> DataFrame:
     """Linearly interpolated quantiles at position p*(n-1) of the sorted non-null
-    values, per group. Returns (partition_by..., p, n, q).
+    values, per group. Returns a small materialised table (partition_by..., p,
+    n, q).
 
-    Values are first counted per distinct value (map-side combined), so copies
-    and heavy ties collapse before the ordered pass, which then runs on distinct
-    values only. Memory per task never holds a whole group.
+    Values are first counted per distinct value (combined map-side), so copies
+    and heavy ties collapse before the ordered pass, which then runs on the
+    distinct values only; that count table is cached for the few small jobs
+    that follow. No task ever holds a whole group.
     """
+    from pyspark import StorageLevel
+
     partition_by = list(partition_by)
+    spark = df.sparkSession
     counts = (
         df.select(*partition_by, F.col(value).alias("_v"))
         .filter(F.col("_v").isNotNull() & ~F.isnan(F.col("_v").cast("double")))
         .groupBy(*partition_by, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    ranked = running_totals(counts, "_v", None, {"_cum": F.col("_c")}, partition_by)
-    totals = ranked.totals.collect()
-    if not totals:
-        schema = T.StructType(
-            [df.schema[c] for c in partition_by]
-            + [T.StructField("p", T.DoubleType()), T.StructField("n", T.LongType()), T.StructField("q", T.DoubleType())]
-        )
-        return df.sparkSession.createDataFrame([], schema)
-
-    # needed ranks (1-based) per group, known on the driver from the totals
-    wanted = []
-    cond = F.lit(False)
-    for t in totals:
-        gvals = tuple(t[c] for c in partition_by)
-        n = int(t["_cum"])
-        for p in probs:
-            pos = p * (n - 1)
-            lo = int(pos // 1)
-            hi = min(lo + 1, n - 1)
-            wanted.append((gvals, p, n, pos - lo, lo + 1, hi + 1))
-    picks = []
-    rows = ranked.rows
-    for gvals, p, n, frac, r_lo, r_hi in wanted:
-        g = _group_match(partition_by, gvals)
-        for kind, r in (("lo", r_lo), ("hi", r_hi)):
-            hit = g & (F.col("_cum") - F.col("_c") < F.lit(r)) & (F.col("_cum") >= F.lit(r))
-            picks.append(F.when(hit, F.struct(F.lit(p).alias("p"), F.lit(kind).alias("kind"), F.lit(n).cast("long").alias("n"), F.lit(frac).alias("frac"))))
-            cond = cond | hit
-    hits = rows.filter(cond).select(
-        *partition_by, F.col("_v").cast("double").alias("_v"), F.explode(F.array_compact(F.array(*picks))).alias("_k")
-    )
-    return hits.groupBy(*partition_by, F.col("_k.p").alias("p")).agg(
-        F.first("_k.n").alias("n"),
-        (
-            F.max(F.when(F.col("_k.kind") == "lo", F.col("_v")))
-            + F.first("_k.frac")
-            * (F.max(F.when(F.col("_k.kind") == "hi", F.col("_v"))) - F.max(F.when(F.col("_k.kind") == "lo", F.col("_v"))))
-        ).alias("q"),
+    schema = T.StructType(
+        [df.schema[c] for c in partition_by]
+        + [T.StructField("p", T.DoubleType()), T.StructField("n", T.LongType()), T.StructField("q", T.DoubleType())]
     )
+    try:
+        ranked = running_totals(counts, "_v", None, {"_cum": F.col("_c")}, partition_by)
+        totals = ranked.totals.collect()
+        if not totals:
+            return spark.createDataFrame([], schema)
+        # needed ranks (1-based) per group, known on the driver from the totals
+        wanted = []
+        for t in totals:
+            gvals = tuple(t[c] for c in partition_by)
+            n = int(t["_cum"])
+            for p in probs:
+                pos = p * (n - 1)
+                lo = int(pos // 1)
+                hi = min(lo + 1, n - 1)
+                wanted.append((gvals, p, n, pos - lo, lo + 1, hi + 1))
+        cond = F.lit(False)
+        picks = []
+        for i, (gvals, p, n, frac, r_lo, r_hi) in enumerate(wanted):
+            g = _group_match(partition_by, gvals)
+            for kind, r in (("lo", r_lo), ("hi", r_hi)):
+                hit = g & (F.col("_cum") - F.col("_c") < F.lit(r)) & (F.col("_cum") >= F.lit(r))
+                picks.append(F.when(hit, F.struct(F.lit(i).alias("i"), F.lit(kind).alias("kind"))))
+                cond = cond | hit
+        hits = ranked.rows.filter(cond).select(
+            *partition_by, F.col("_v").cast("double").alias("_v"), F.explode(F.array_compact(F.array(*picks))).alias("_k")
+        ).select(F.col("_k.i").alias("i"), F.col("_k.kind").alias("kind"), "_v").collect()
+        found = {(r["i"], r["kind"]): r["_v"] for r in hits}
+        rows = []
+        for i, (gvals, p, n, frac, _, _) in enumerate(wanted):
+            lo_v, hi_v = found.get((i, "lo")), found.get((i, "hi"))
+            q = None if lo_v is None or hi_v is None else lo_v + frac * (hi_v - lo_v)
+            rows.append((*gvals, float(p), n, q))
+        return spark.createDataFrame(rows, schema)
+    finally:
+        counts.unpersist()

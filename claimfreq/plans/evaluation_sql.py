@@ -43,10 +43,14 @@ desc_run AS (
 SELECT_SPLIT = "SELECT * FROM predictions WHERE split = 'test'"
 
 ADD_RATES = """
-SELECT *, claim_count / greatest(exposure, 1e-9) AS rate_obs,
-       greatest(yhat_poisson / greatest(exposure, 1e-9), 1e-12) AS rate_poisson,
-       greatest(yhat_negbin / greatest(exposure, 1e-9), 1e-12) AS rate_negbin,
-       greatest(yhat_gbm / greatest(exposure, 1e-9), 1e-12) AS rate_gbm
+SELECT *,
+       CASE WHEN exposure IS NOT NULL THEN claim_count / greatest(exposure, 1e-9) END AS rate_obs,
+       CASE WHEN exposure IS NOT NULL AND yhat_poisson IS NOT NULL
+            THEN greatest(yhat_poisson / greatest(exposure, 1e-9), 1e-12) END AS rate_poisson,
+       CASE WHEN exposure IS NOT NULL AND yhat_negbin IS NOT NULL
+            THEN greatest(yhat_negbin / greatest(exposure, 1e-9), 1e-12) END AS rate_negbin,
+       CASE WHEN exposure IS NOT NULL AND yhat_gbm IS NOT NULL
+            THEN greatest(yhat_gbm / greatest(exposure, 1e-9), 1e-12) END AS rate_gbm
 FROM predictions WHERE split = 'test'
 """
 
@@ -277,7 +281,7 @@ q AS (SELECT list_sort(list_distinct(quantile_cont(yhat_poisson, [0.0, 0.1, 0.2,
 binned AS (
   SELECT r.*,
          CASE WHEN r.yhat_poisson < e[1] OR r.yhat_poisson > e[len(e)] THEN NULL
-              ELSE greatest(len(list_filter(e, x -> x < r.yhat_poisson)) - 1, 0) END AS bin
+              ELSE greatest(len(list_filter(e, lambda x: x < r.yhat_poisson)) - 1, 0) END AS bin
   FROM rows r, q
 )
 SELECT CAST(bin AS INTEGER) AS bin, count(*) AS n, avg(claim_count) AS mean_target,

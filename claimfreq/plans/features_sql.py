@@ -24,15 +24,15 @@ WITH {PORTFOLIO_CTES}
 # right-closed bins (e_i, e_(i+1)], the first holding e_0; outside or missing -> NULL
 _RIGHT_CLOSED = """
 CASE WHEN {v} IS NULL OR {v} < e[1] OR {v} > e[len(e)] THEN NULL
-     ELSE greatest(len(list_filter(e, x -> x < {v})) - 1, 0) END
+     ELSE greatest(len(list_filter(e, lambda x: x < {v})) - 1, 0) END
 """
 
 ASSIGN_BINS = f"""
 WITH {PORTFOLIO_CTES},
-q AS ({_edges("driver_age")}),
+q AS (SELECT edges AS e FROM ({_edges("driver_age")})),
 b AS (
-  SELECT c.policy_id, c.driver_age, CAST({_RIGHT_CLOSED.format(v="c.driver_age")} AS INTEGER) AS bin, q.edges AS e
-  FROM capped c, (SELECT edges FROM q) q
+  SELECT c.policy_id, c.driver_age, CAST({_RIGHT_CLOSED.format(v="c.driver_age")} AS INTEGER) AS bin, q.e
+  FROM capped c, q
 )
 SELECT policy_id, driver_age, bin,
        CASE WHEN bin IS NOT NULL THEN e[bin + 1] END AS lo,
@@ -46,7 +46,7 @@ s AS (SELECT min(bonus_malus) AS mn, max(bonus_malus) AS mx,
              least(10, count(DISTINCT bonus_malus)) AS k FROM capped),
 g AS (
   SELECT CASE WHEN mn = mx THEN [mn]
-              ELSE list_append(list_transform(range(0, k), i -> mn + (i * (mx - mn)) / k), mx) END AS e
+              ELSE list_append(list_transform(range(0, k), lambda i: mn + (i * (mx - mn)) / k), mx) END AS e
   FROM s
 ),
 b AS (

@@ -255,7 +255,7 @@ def poisson_gbm(port: DataFrame, params: boosting.TreeParams, train_flag=None):
     enc = enc.persist(StorageLevel.MEMORY_AND_DISK)
     flag = train_flag if train_flag is not None else F.lit(True)
     fit_rows = enc.filter(F.col("split").isin("train", "valid")) if train_flag is not None else enc
-    spec = boosting.learn_bins(enc.filter(flag) if train_flag is not None else enc, encode.TREE_NUMERIC, dummies, params.max_bins)
+    spec = boosting.learn_bins(port.filter(flag), encode.TREE_NUMERIC, dummies, params.max_bins)
     state = _gbm_state(fit_rows, F.col("claim_count"), F.col("exposure"), flag)
     model = boosting.fit_boosting(state, spec, params)
     return model, enc, levels
@@ -326,7 +326,7 @@ def _app_tree_fit(port: DataFrame, objective: str, label):
         bagging_fraction=1.0, feature_fraction=1.0, max_bins=255,
     )
     enc = enc.persist(StorageLevel.MEMORY_AND_DISK)
-    spec = boosting.learn_bins(enc, APP_FEATURES_LINEAR, dummies, params.max_bins)
+    spec = boosting.learn_bins(rows, APP_FEATURES_LINEAR, dummies, params.max_bins)
     state = _gbm_state(enc, F.col("_label"), F.col("exposure"), F.lit(True))
     return boosting.fit_boosting(state, spec, params), enc
 
