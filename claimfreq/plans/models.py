@@ -297,9 +297,15 @@ def gbm_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search(rows: DataFrame):
+    """Fit the configurations of `GBM_CONFIGS` with early stopping on the valid
+    rows. The fits are independent, so they are submitted from separate threads
+    and their short per-level jobs share the cluster."""
+    from concurrent.futures import ThreadPoolExecutor
+
     train_flag = F.col("split") == "train"
-    out = []
-    for trees, lr, leaves, min_rows, l2 in GBM_CONFIGS:
+
+    def run(cfg):
+        trees, lr, leaves, min_rows, l2 = cfg
         params = boosting.TreeParams(
             n_trees=trees, learning_rate=lr, num_leaves=leaves, min_data_in_leaf=min_rows, lambda_l2=l2, early_stopping_rounds=GBM_PATIENCE
         )
@@ -308,8 +314,11 @@ def _search(rows: DataFrame):
         scored = boosting.raw_scores(model, valid, ["claim_count", "exposure"])
         mu = F.greatest(F.exp("f"), F.lit(1e-12)) * F.col("exposure")
         dev = scored.agg(F.avg(poisson_deviance_expr(F.col("claim_count").cast("double"), mu))).first()[0]
-        out.append([(trees, lr, leaves, min_rows, l2), model.best_iteration, dev, False, model])
         enc.unpersist()
+        return [cfg, model.best_iteration, dev, False, model]
+
+    with ThreadPoolExecutor(max_workers=len(GBM_CONFIGS)) as pool:
+        out = list(pool.map(run, GBM_CONFIGS))
     ok = [i for i, r in enumerate(out) if r[2] is not None]
     if ok:
         out[min(ok, key=lambda i: (out[i][2], i))][3] = True
