@@ -107,7 +107,7 @@ def _capture(shares: tuple[float, ...]) -> str:
     grid = ", ".join(f"({p!r})" for p in shares)
     return f"""
 WITH {DESC_CTES},
-shares AS (SELECT * FROM (VALUES {grid}) AS s(share)),
+shares AS (SELECT CAST(share AS DOUBLE) AS share FROM (VALUES {grid}) AS s(share)),
 tot AS (SELECT model, max(E) AS E, max(Y) AS Y FROM desc_run GROUP BY model),
 cap AS (
   SELECT r.model, s.share,
