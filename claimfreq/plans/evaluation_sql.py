@@ -288,3 +288,120 @@ SELECT CAST(bin AS INTEGER) AS bin, count(*) AS n, avg(claim_count) AS mean_targ
        avg(yhat_poisson) AS mean_glm, avg(yhat_gbm) AS mean_gbm
 FROM binned WHERE bin IS NOT NULL GROUP BY bin ORDER BY bin
 """
+
+ONE_WAY_NUMERIC = f"""
+WITH {PORTFOLIO_CTES},
+rows AS (
+  SELECT p.*, u.driver_age,
+         greatest(p.yhat_poisson / greatest(p.exposure, 1e-9), 1e-12) AS rate_poisson,
+         greatest(p.yhat_negbin / greatest(p.exposure, 1e-9), 1e-12) AS rate_negbin,
+         greatest(p.yhat_gbm / greatest(p.exposure, 1e-9), 1e-12) AS rate_gbm
+  FROM predictions p LEFT JOIN uncapped u ON p.policy_id = u.policy_id
+  WHERE p.split = 'test' AND p.exposure IS NOT NULL AND p.claim_count IS NOT NULL
+    AND p.yhat_poisson IS NOT NULL AND p.yhat_negbin IS NOT NULL AND p.yhat_gbm IS NOT NULL
+    AND u.driver_age IS NOT NULL
+),
+q AS (SELECT list_sort(list_distinct(quantile_cont(driver_age, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) AS e FROM rows),
+b AS (
+  SELECT r.*, CASE WHEN r.driver_age < q.e[1] OR r.driver_age > q.e[len(q.e)] THEN NULL
+                   ELSE greatest(len(list_filter(q.e, lambda x: x < r.driver_age)) - 1, 0) END AS bin
+  FROM rows r, q
+)
+SELECT CAST(bin AS INTEGER) AS bin, sum(exposure) AS exposure,
+       sum(claim_count) / greatest(sum(exposure), 1e-12) AS observed_rate,
+       CASE WHEN sum(exposure) <> 0 THEN sum(rate_poisson * exposure) / sum(exposure) END AS pred_poi,
+       CASE WHEN sum(exposure) <> 0 THEN sum(rate_negbin * exposure) / sum(exposure) END AS pred_neb,
+       CASE WHEN sum(exposure) <> 0 THEN sum(rate_gbm * exposure) / sum(exposure) END AS pred_gbm,
+       count(*) AS n, min(driver_age) AS driver_age_min, max(driver_age) AS driver_age_max
+FROM b WHERE bin IS NOT NULL GROUP BY bin ORDER BY driver_age_min
+"""
+
+RATE_DENSITY = f"""
+WITH {SCORE_CTES},
+cut AS (SELECT model, quantile_cont(rate, 0.99) AS c FROM ev GROUP BY model),
+kept AS (SELECT ev.model, ev.rate FROM ev JOIN cut ON ev.model = cut.model WHERE ev.rate <= cut.c),
+s AS (
+  SELECT model,
+         CASE WHEN min(rate) = max(rate) THEN min(rate) - 0.5 ELSE min(rate) END AS lo,
+         CASE WHEN min(rate) = max(rate) THEN max(rate) + 0.5 ELSE max(rate) END AS hi,
+         count(*) AS k
+  FROM kept GROUP BY model
+),
+idx AS (
+  SELECT k.model, k.rate AS v, s.lo, s.hi,
+         least(greatest(CAST(floor((k.rate - s.lo) * 60.0 / (s.hi - s.lo)) AS INTEGER), 0), 59) AS i
+  FROM kept k JOIN s ON k.model = s.model
+),
+fixed AS (
+  SELECT model, CASE WHEN v < lo + i * ((hi - lo) / 60.0) THEN i - 1
+                     WHEN i <> 59 AND v >= lo + (i + 1) * ((hi - lo) / 60.0) THEN i + 1
+                     ELSE i END AS bin
+  FROM idx
+),
+counted AS (SELECT model, bin, count(*) AS n FROM fixed GROUP BY model, bin),
+grid AS (SELECT s.*, CAST(g.range AS INTEGER) AS bin FROM s CROSS JOIN range(0, 60) g)
+SELECT g.model, g.bin, g.lo + g.bin * ((g.hi - g.lo) / 60.0) AS lo,
+       CASE WHEN g.bin = 59 THEN g.hi ELSE g.lo + (g.bin + 1) * ((g.hi - g.lo) / 60.0) END AS hi,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS count,
+       coalesce(c.n, 0) / (g.k * ((CASE WHEN g.bin = 59 THEN g.hi ELSE g.lo + (g.bin + 1) * ((g.hi - g.lo) / 60.0) END)
+                                  - (g.lo + g.bin * ((g.hi - g.lo) / 60.0)))) AS density
+FROM grid g LEFT JOIN counted c ON g.model = c.model AND g.bin = c.bin
+"""
+
+SPLIT_SUMMARY = """
+WITH base AS (
+  SELECT * FROM predictions WHERE split IS NOT NULL AND exposure IS NOT NULL AND claim_count IS NOT NULL
+),
+head AS (
+  SELECT split, count(*) AS n, sum(exposure) AS exposure_sum,
+         CASE WHEN sum(exposure) > 0 THEN sum(claim_count) / sum(exposure) ELSE 0.0 END AS observed_rate
+  FROM base GROUP BY split
+),
+long AS (
+  SELECT split, policy_id, exposure, claim_count, 'poisson' AS model, yhat_poisson AS yhat FROM base WHERE yhat_poisson IS NOT NULL
+  UNION ALL SELECT split, policy_id, exposure, claim_count, 'negbin', yhat_negbin FROM base WHERE yhat_negbin IS NOT NULL
+  UNION ALL SELECT split, policy_id, exposure, claim_count, 'gbm', yhat_gbm FROM base WHERE yhat_gbm IS NOT NULL
+),
+r AS (SELECT *, greatest(yhat / greatest(exposure, 1e-9), 1e-12) AS rate FROM long),
+run AS (
+  SELECT *, sum(CAST(claim_count AS DECIMAL(24,10))) OVER (PARTITION BY split, model ORDER BY rate, policy_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cy
+  FROM r
+),
+m AS (
+  SELECT split, model,
+         CASE WHEN sum(exposure) > 0 THEN sum(rate * exposure) / sum(exposure) ELSE 0.0 END AS pred_rate,
+         avg(2 * (CASE WHEN claim_count > 0 THEN claim_count * ln(claim_count / greatest(yhat, 1e-12)) ELSE 0 END
+                  - claim_count + greatest(yhat, 1e-12))) AS poisson_dev,
+         CASE WHEN sum(CAST(exposure AS DECIMAL(24,10))) <> 0 AND sum(CAST(claim_count AS DECIMAL(24,10))) <> 0
+              THEN 1 - sum(exposure * (2 * CAST(cy AS DOUBLE) - claim_count))
+                       / (CAST(sum(CAST(exposure AS DECIMAL(24,10))) AS DOUBLE) * CAST(sum(CAST(claim_count AS DECIMAL(24,10))) AS DOUBLE))
+         END AS gini
+  FROM run GROUP BY split, model
+)
+SELECT h.split, h.n, h.exposure_sum, h.observed_rate,
+       p.pred_rate AS pred_rate_poisson, nb.pred_rate AS pred_rate_negbin, g.pred_rate AS pred_rate_gbm,
+       p.poisson_dev AS poisson_dev_poisson, nb.poisson_dev AS poisson_dev_negbin, g.poisson_dev AS poisson_dev_gbm,
+       p.gini AS gini_poisson, nb.gini AS gini_negbin, g.gini AS gini_gbm
+FROM head h
+LEFT JOIN m p ON p.split = h.split AND p.model = 'poisson'
+LEFT JOIN m nb ON nb.split = h.split AND nb.model = 'negbin'
+LEFT JOIN m g ON g.split = h.split AND g.model = 'gbm'
+"""
+
+COMPARE_MODELS = f"""
+WITH pd AS ({POISSON_DEVIANCE}), gi AS ({GINI}), ll AS ({LOG_LOSS}), re AS ({REGRESSION_ERROR}), wr AS ({WEIGHTED_RATE}),
+long AS (
+  SELECT 0 AS o, 'poisson_deviance' AS metric, model, value FROM pd
+  UNION ALL SELECT 1, 'gini', model, gini FROM gi
+  UNION ALL SELECT 2, 'log_loss', model, log_loss FROM ll
+  UNION ALL SELECT 3, 'binomial_deviance', model, deviance FROM ll
+  UNION ALL SELECT 4, 'mse', model, mse FROM re
+  UNION ALL SELECT 5, 'pred_rate', model, rate FROM wr WHERE model <> 'observed'
+)
+SELECT metric,
+       CAST(max(CASE WHEN model = 'poisson' THEN value END) AS DOUBLE) AS poisson,
+       CAST(max(CASE WHEN model = 'negbin' THEN value END) AS DOUBLE) AS negbin,
+       CAST(max(CASE WHEN model = 'gbm' THEN value END) AS DOUBLE) AS gbm
+FROM long GROUP BY metric, o ORDER BY o
+"""

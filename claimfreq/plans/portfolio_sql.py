@@ -270,3 +270,52 @@ SELECT IDpol, coalesce(sum(CASE WHEN isnan(ClaimAmount) THEN NULL ELSE ClaimAmou
        count(*) AS n_lines, max(booked_at) AS last_booked_at
 FROM claims GROUP BY IDpol
 """
+
+
+def _feature_summary() -> str:
+    numeric = ["driver_age", "vehicle_age", "vehicle_power", "bonus_malus", "density"]
+    categorical = ["vehicle_brand", "fuel", "area", "region"]
+    parts = []
+    for i, c in enumerate(numeric):
+        parts.append(
+            f"SELECT {i} AS o, '{c}' AS feature, 'numeric' AS kind, avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS missing_rate, "
+            f"min({c}) AS min, quantile_cont({c}, 0.25) AS p25, avg({c}) AS mean, quantile_cont({c}, 0.75) AS p75, "
+            f"max({c}) AS max, count(DISTINCT {c}) AS n_unique, CAST(NULL AS VARCHAR[]) AS top_values FROM capped"
+        )
+    for j, c in enumerate(categorical):
+        parts.append(
+            f"SELECT {len(numeric) + j}, '{c}', 'categorical', "
+            f"(SELECT avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) FROM capped), NULL, NULL, NULL, NULL, NULL, "
+            f"(SELECT count(DISTINCT {c}) FROM capped), "
+            f"(SELECT list(v ORDER BY n DESC, v ASC NULLS LAST)[1:3] FROM (SELECT {c} AS v, count(*) AS n FROM capped GROUP BY {c}))"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+FEATURE_SUMMARY = f"""
+WITH {PORTFOLIO_CTES},
+s AS ({_feature_summary()})
+SELECT feature, kind, missing_rate, CAST(min AS DOUBLE) AS min, CAST(p25 AS DOUBLE) AS p25, CAST(mean AS DOUBLE) AS mean,
+       CAST(p75 AS DOUBLE) AS p75, CAST(max AS DOUBLE) AS max, CAST(n_unique AS BIGINT) AS n_unique, top_values
+FROM s ORDER BY o
+"""
+
+TARGET_BY_BIN = f"""
+WITH {PORTFOLIO_CTES},
+q AS (
+  SELECT list_sort(list_distinct(quantile_cont(driver_age, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]))) AS e
+  FROM capped WHERE driver_age IS NOT NULL
+),
+b AS (
+  SELECT c.*, q.e,
+         CASE WHEN c.driver_age < q.e[1] OR c.driver_age > q.e[len(q.e)] THEN NULL
+              ELSE greatest(len(list_filter(q.e, lambda x: x < c.driver_age)) - 1, 0) END AS bin
+  FROM capped c, q WHERE c.driver_age IS NOT NULL
+)
+SELECT CAST(bin AS INTEGER) AS bin, any_value(e[bin + 1]) AS lo, any_value(e[least(bin + 2, len(e))]) AS hi,
+       count(*) AS n, sum(exposure) AS exposure_sum,
+       CASE WHEN sum(exposure) > 0
+            THEN sum(CASE WHEN claim_count > 0 THEN 1 ELSE 0 END * exposure) / sum(exposure)
+            ELSE avg(CASE WHEN claim_count > 0 THEN 1.0 ELSE 0.0 END) END AS avg_target
+FROM b WHERE bin IS NOT NULL GROUP BY bin ORDER BY bin
+"""

@@ -27,6 +27,8 @@ CASES = [
     ("target_by_level", portfolio.target_by_level, portfolio_sql.TARGET_BY_LEVEL),
     ("target_correlation", portfolio.target_correlation, portfolio_sql.TARGET_CORRELATION),
     ("correlation_matrix", portfolio.correlation_matrix, portfolio_sql.CORRELATION_MATRIX),
+    ("feature_summary", portfolio.feature_summary, portfolio_sql.FEATURE_SUMMARY),
+    ("target_by_bin", portfolio.target_by_bin, portfolio_sql.TARGET_BY_BIN),
     ("cast_column", portfolio.cast_column, portfolio_sql.CAST_COLUMN),
     ("add_constant", portfolio.add_constant, portfolio_sql.ADD_CONSTANT),
     ("apply_policy_changes", portfolio.apply_policy_changes, portfolio_sql.APPLY_POLICY_CHANGES),
@@ -57,6 +59,10 @@ CASES = [
     ("union_labelled", evaluation.union_labelled, evaluation_sql.UNION_LABELLED),
     ("one_way_categorical", evaluation.one_way_categorical, evaluation_sql.ONE_WAY_CATEGORICAL),
     ("paired_calibration", evaluation.paired_calibration, evaluation_sql.PAIRED_CALIBRATION),
+    ("one_way_numeric", evaluation.one_way_numeric, evaluation_sql.ONE_WAY_NUMERIC),
+    ("rate_density", evaluation.rate_density, evaluation_sql.RATE_DENSITY),
+    ("split_summary", evaluation.split_summary, evaluation_sql.SPLIT_SUMMARY),
+    ("compare_models", evaluation.compare_models, evaluation_sql.COMPARE_MODELS),
     ("split_by_label", evaluation.split_by_label, evaluation_sql.SPLIT_BY_LABEL),
     ("holdout_rows", evaluation.holdout_rows, evaluation_sql.HOLDOUT_ROWS),
 ]
