@@ -179,6 +179,34 @@ def running_totals(
     return RunningTotals(rows=out, totals=totals)
 
 
+# Up to this many (group, distinct value) pairs the count table is brought to
+# the Spark driver and the order statistics are read off it directly.
+SMALL_COUNT_TABLE = 200_000
+
+
+def _quantiles_from_counts(rows, partition_by, probs):
+    """Order statistics from collected (group..., value, count) rows."""
+    import numpy as np
+
+    groups: dict[tuple, list] = {}
+    for r in rows:
+        groups.setdefault(tuple(r[c] for c in partition_by), []).append((r["_v"], r["_c"]))
+    out = []
+    for gvals, pairs in groups.items():
+        pairs.sort(key=lambda x: x[0])
+        vals = np.array([float(v) for v, _ in pairs])
+        cum = np.cumsum([c for _, c in pairs])
+        n = int(cum[-1])
+        for p in probs:
+            pos = p * (n - 1)
+            lo = int(pos // 1)
+            hi = min(lo + 1, n - 1)
+            v_lo = vals[np.searchsorted(cum, lo + 1)]
+            v_hi = vals[np.searchsorted(cum, hi + 1)]
+            out.append((*gvals, float(p), n, float(v_lo + (pos - lo) * (v_hi - v_lo))))
+    return out
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -210,6 +238,9 @@ def exact_quantiles(
         + [T.StructField("p", T.DoubleType()), T.StructField("n", T.LongType()), T.StructField("q", T.DoubleType())]
     )
     try:
+        if counts.count() <= SMALL_COUNT_TABLE:
+            # the count table's size is checked: bring it to the Spark driver whole
+            return spark.createDataFrame(_quantiles_from_counts(counts.collect(), partition_by, probs), schema)
         ranked = running_totals(counts, "_v", None, {"_cum": F.col("_c")}, partition_by)
         totals = ranked.totals.collect()
         if not totals:

@@ -396,31 +396,44 @@ def target_correlation(df: DataFrame, column: str, target: Column, target_name:
 
 
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Pairwise-complete Pearson matrix of numeric columns, all ordered pairs,
-    from one aggregation over the table."""
+    """Pairwise-complete Pearson matrix of numeric columns, all ordered pairs.
+
+    Two scans: the column means, then every row is expanded in memory to one
+    (pair, x, y) record per column pair, with x and y mean-centred and present
+    only when both values are, and six sums are aggregated per pair (combined
+    map-side, so the shuffle carries one row per pair and partition). Centring
+    keeps the sums of squares well conditioned.
+    """
     cols = columns or numeric_columns(df)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            xa = F.col(a).cast("double")
-            xb = F.col(b).cast("double")
-            xa = F.when(~F.isnan(xa), xa)
-            xb = F.when(~F.isnan(xb), xb)
-            _, r = pearson(xa, xb)
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            aggs.append(r.alias(f"_r{i}_{j}"))
-            pairs.append((i, j))
-    agg = df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            key = f"_r{min(i, j)}_{max(i, j)}"
-            entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(key).alias("r")))
-    return agg.select(F.inline(F.array(*entries)))
+    vals = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols}
+    means = df.agg(*[F.avg(vals[c]).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    centred = {c: vals[c] - F.lit(float(means[f"m{i}"] or 0.0)) for i, c in enumerate(cols)}
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    records = []
+    for k, (i, j) in enumerate(pairs):
+        a, b = cols[i], cols[j]
+        both = vals[a].isNotNull() & vals[b].isNotNull()
+        records.append(F.struct(F.lit(k).alias("k"), F.when(both, centred[a]).alias("x"), F.when(both, centred[b]).alias("y")))
+    long = df.select(F.explode(F.array(*records)).alias("_p")).select("_p.*")
+    sums = long.groupBy("k").agg(
+        F.count("x").alias("n"),
+        F.sum("x").alias("sx"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+    )
+    n = F.col("n").cast("double")
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    ok = (F.col("n") >= 2) & (vx > 0) & (vy > 0)
+    r = F.when(F.col("diag"), F.lit(1.0)).otherwise(F.least(F.greatest(cxy / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0)))
+    grid = df.sparkSession.createDataFrame(
+        [(a, b, pairs.index((min(i, j), max(i, j))), i == j) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+        "a string, b string, k int, diag boolean",
+    )
+    return grid.join(F.broadcast(sums), "k", "left").select("a", "b", F.when(ok, r).alias("r"))
 
 
 def claim_target(count: str = "claim_count") -> Column:

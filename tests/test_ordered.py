@@ -30,7 +30,13 @@ def test_running_totals_match_global_window(spark):
     assert sum(totals.values()) == df.count()
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("small_table", [True, False])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, small_table):
+    from claimfreq.operators import ordered
+
+    if not small_table:
+        # force the distributed prefix-sum path
+        monkeypatch.setattr(ordered, "SMALL_COUNT_TABLE", 0)
     rng = np.random.default_rng(3)
     vals = np.concatenate([rng.integers(0, 50, 500).astype(float), np.full(300, 7.0)])
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,), (float("nan"),)], "v double").repartition(4)
