@@ -371,27 +371,34 @@ def population_lorenz(preds: DataFrame, models: tuple[str, ...] = MODELS) -> Dat
     )
 
 
-def roc_auc(preds: DataFrame, models: tuple[str, ...] = MODELS) -> DataFrame:
-    """Unweighted AUC of rate for claim_count > 0, ties counting one half, via
-    the Mann-Whitney sum over distinct scores; gini_auc = 2*auc - 1."""
-    long = evaluation_rows(preds, models)
-    t = claim_indicator("claim_count")
-    per_score = long.groupBy("model", "rate").agg(
-        F.sum(t).cast("long").alias("pos"), F.sum(F.lit(1) - t).cast("long").alias("neg")
-    )
-    rt = running_totals(per_score, "rate", None, {"cneg": F.col("neg")}, ["model"])
-    agg = rt.rows.groupBy("model").agg(
+def binary_auc(long: DataFrame, score: str, label: Column, keys: list[str]) -> DataFrame:
+    """Unweighted AUC per group of `keys` (ties count one half) by the
+    Mann-Whitney sum over distinct scores: (keys..., n_pos, n_neg, auc)."""
+    per_score = long.groupBy(*keys, score).agg(
+        F.sum(label).cast("long").alias("pos"), F.sum(F.lit(1) - label).cast("long").alias("neg")
+    )
+    rt = running_totals(per_score, score, None, {"cneg": F.col("neg")}, keys)
+    agg = rt.rows.groupBy(*keys).agg(
         F.sum("pos").alias("n_pos"),
         F.sum("neg").alias("n_neg"),
         F.sum(F.col("pos").cast("double") * ((F.col("cneg") - F.col("neg")).cast("double") + F.lit(0.5) * F.col("neg"))).alias("_u"),
     )
     ok = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
-    auc = F.when(ok, F.col("_u") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
+    return agg.select(
+        *keys, "n_pos", "n_neg", F.when(ok, F.col("_u") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double"))).alias("auc")
+    )
+
+
+def roc_auc(preds: DataFrame, models: tuple[str, ...] = MODELS) -> DataFrame:
+    """Unweighted AUC of each model's rate for claim_count > 0, ties counting
+    one half; gini_auc = 2*auc - 1. NULL when a class is absent."""
+    long = evaluation_rows(preds, models)
+    agg = binary_auc(long, "rate", claim_indicator("claim_count"), ["model"])
     out = _model_frame(long.sparkSession, models).join(agg, "model", "left").select(
         "model",
         F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg"),
-        auc.alias("auc"),
+        "auc",
     )
     return out.withColumn("gini_auc", F.lit(2.0) * F.col("auc") - F.lit(1.0))
 

@@ -363,6 +363,52 @@ def gbm_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(F.col("id").alias("policy_id"), F.col("f").alias("predicted_amount"))
 
 
+def compare_glm_gbm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out comparison of a logistic GLM and a boosted classifier of the
+    claim indicator: both fitted on the older 80% of policies (exposure as
+    weight), scored on the newer 20%; log-loss, binomial deviance (a total),
+    AUC and Gini (2*AUC - 1) side by side, one column per model."""
+    from claimfreq.operators.evaluate import binary_auc
+
+    port = split.split_by_quantile(capped(spark, data_dir), "policy_id", 0.8).withColumn(
+        "has_claim", claim_indicator("claim_count")
+    )
+    rows = _app_rows(port).persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.filter(F.col("role") == "train")
+    test = rows.filter(F.col("role") == "test")
+    design = _app_design(train)
+    enc = glm.design_rows(train, design, F.col("has_claim"), None, F.col("exposure"))
+    fit = glm.fit_glm(enc, design, "binomial", robust=False)
+    glm_scores = test.select("policy_id", "has_claim", F.lit("glm").alias("model"), glm.predict_probability(design, fit.coefs).alias("p"))
+    model, _ = _app_tree_fit(train, "binary", F.col("has_claim"))
+    levels = encode.learn_levels(train, APP_FEATURES_CATEGORICAL)
+    test_enc, _ = tree_inputs(test, levels, APP_FEATURES_LINEAR)
+    tree_scores = (
+        boosting.raw_scores(model, test_enc.withColumn("has_claim", claim_indicator("claim_count")), ["id", "has_claim"])
+        .select(F.col("id").alias("policy_id"), "has_claim", F.lit("gbm").alias("model"), boosting.link("binary", F.col("f")).alias("p"))
+    )
+    scores = glm_scores.unionByName(tree_scores)
+    p = F.least(F.greatest(F.col("p"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    t = F.col("has_claim")
+    ll = scores.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(-(t * F.log(p) + (F.lit(1) - t) * F.log(F.lit(1.0) - p))).alias("log_loss")
+    )
+    auc = binary_auc(scores, "p", t, ["model"])
+    per_model = ll.join(auc, "model", "left").select(
+        "model",
+        F.stack(
+            F.lit(4),
+            F.lit("log_loss"), F.col("log_loss"),
+            F.lit("binomial_deviance"), F.lit(2.0) * F.col("n") * F.col("log_loss"),
+            F.lit("auc"), F.col("auc"),
+            F.lit("gini"), F.lit(2.0) * F.col("auc") - F.lit(1.0),
+        ).alias("metric", "value"),
+    )
+    wide = per_model.groupBy("metric").pivot("model", ["glm", "gbm"]).agg(F.first("value"))
+    order = spark.createDataFrame([(m, i) for i, m in enumerate(["log_loss", "binomial_deviance", "auc", "gini"])], "metric string, _o int")
+    return order.join(wide, "metric", "left").orderBy("_o").select("metric", F.col("glm").cast("double"), F.col("gbm").cast("double"))
+
+
 # --------------------------------------------------------- scoring and jobs
 
 

@@ -70,6 +70,45 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.outlier_rows(uncapped(spark, data_dir))
 
 
+def attach_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct policy lines with their total claim amount (0.0 without claims)."""
+    pol = prepare.distinct_policies(tables.policies(spark, data_dir))
+    return prepare.attach_claims(pol, prepare.claims_per_policy(tables.claims(spark, data_dir)))
+
+
+def canonical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies with claim totals, renamed to the portfolio's column names and
+    order, values not yet coerced."""
+    return prepare.canonical_columns(attach_claims(spark, data_dir))
+
+
+def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical columns with missing counts, exposure and amounts set to 0
+    and numeric features as doubles: the uncapped portfolio."""
+    return prepare.coerce_numeric(canonical_columns(spark, data_dir))
+
+
+def cap_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capped portfolio as a lazy plan (nothing written)."""
+    return prepare.cap_portfolio(coerce_numeric(spark, data_dir))
+
+
+def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capped rows with positive exposure and the 0/1 claim indicator."""
+    return prepare.modelling_rows(capped(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first `n` raw policy lines by policy number (a preview; the limit is
+    the feature)."""
+    return raw_policies(spark, data_dir).orderBy("IDpol").limit(n)
+
+
+def top_rows(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
+    """The `n` regions with the most exposure (ties by region)."""
+    return category_exposure(spark, data_dir).orderBy(F.col("exposure_sum").desc(), F.col("region")).limit(n)
+
+
 # ------------------------------------------------------------------ inspect
 
 POLICY_ROLES = {"IDpol": "key", "ClaimNb": "target", "Exposure": "exposure"}

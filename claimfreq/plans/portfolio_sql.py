@@ -319,3 +319,32 @@ SELECT CAST(bin AS INTEGER) AS bin, any_value(e[bin + 1]) AS lo, any_value(e[lea
             ELSE avg(CASE WHEN claim_count > 0 THEN 1.0 ELSE 0.0 END) END AS avg_target
 FROM b WHERE bin IS NOT NULL GROUP BY bin ORDER BY bin
 """
+
+
+ATTACH_CLAIMS = """
+WITH pol AS (SELECT DISTINCT ON (IDpol) * FROM policies ORDER BY IDpol),
+tot AS (
+  SELECT IDpol, coalesce(sum(CASE WHEN isnan(ClaimAmount) THEN NULL ELSE ClaimAmount END), 0.0) AS claim_amount
+  FROM claims GROUP BY IDpol
+)
+SELECT p.*, coalesce(t.claim_amount, 0.0) AS claim_amount FROM pol p LEFT JOIN tot t ON p.IDpol = t.IDpol
+"""
+
+CANONICAL_COLUMNS = f"""
+WITH a AS ({ATTACH_CLAIMS})
+SELECT IDpol AS policy_id, ClaimNb AS claim_count, Exposure AS exposure, claim_amount, DrivAge AS driver_age,
+       VehAge AS vehicle_age, VehPower AS vehicle_power, Region AS region, Area AS area, Density AS density,
+       VehBrand AS vehicle_brand, VehGas AS fuel, BonusMalus AS bonus_malus
+FROM a
+"""
+
+UNCAPPED_PORTFOLIO = f"WITH {PORTFOLIO_CTES} SELECT * FROM uncapped"
+
+MODELLING_ROWS = f"""
+WITH {PORTFOLIO_CTES}
+SELECT *, CAST(CASE WHEN claim_count > 0 THEN 1 ELSE 0 END AS INTEGER) AS has_claim FROM capped WHERE exposure > 0
+"""
+
+PREVIEW_ROWS = "SELECT * FROM policies ORDER BY IDpol LIMIT 10"
+
+TOP_ROWS = f"WITH c AS ({CATEGORY_EXPOSURE}) SELECT * FROM c ORDER BY exposure_sum DESC, region LIMIT 25"

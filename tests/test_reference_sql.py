@@ -15,6 +15,13 @@ CASES = [
     ("claims_per_policy", portfolio.claims_per_policy, portfolio_sql.CLAIMS_PER_POLICY),
     ("portfolio_totals", portfolio.portfolio_totals, portfolio_sql.PORTFOLIO_TOTALS),
     ("outlier_rows", portfolio.outlier_rows, portfolio_sql.OUTLIER_ROWS),
+    ("attach_claims", portfolio.attach_claims, portfolio_sql.ATTACH_CLAIMS),
+    ("canonical_columns", portfolio.canonical_columns, portfolio_sql.CANONICAL_COLUMNS),
+    ("coerce_numeric", portfolio.coerce_numeric, portfolio_sql.UNCAPPED_PORTFOLIO),
+    ("cap_portfolio", portfolio.cap_portfolio, portfolio_sql.CAPPED_PORTFOLIO),
+    ("modelling_rows", portfolio.modelling_rows, portfolio_sql.MODELLING_ROWS),
+    ("preview_rows", portfolio.preview_rows, portfolio_sql.PREVIEW_ROWS),
+    ("top_rows", portfolio.top_rows, portfolio_sql.TOP_ROWS),
     ("table_overview", portfolio.table_overview, portfolio_sql.TABLE_OVERVIEW),
     ("missing_rates", portfolio.missing_rates, portfolio_sql.MISSING_RATES),
     ("role_stats", portfolio.role_stats, portfolio_sql.ROLE_STATS),
