@@ -261,6 +261,37 @@ def poisson_gbm(port: DataFrame, params: boosting.TreeParams, train_flag=None):
     return model, enc, levels
 
 
+# Fitted models are deterministic functions of the input folder and settings,
+# so within one Spark application a fit is reused by every job that needs it.
+_FITS: dict[tuple, object] = {}
+
+
+def _memo(spark: SparkSession, data_dir: str, what: str, make):
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), what)
+    if key not in _FITS:
+        _FITS[key] = make()
+    return _FITS[key]
+
+
+def portfolio_gbm(spark: SparkSession, data_dir: str):
+    """The Poisson trees on the whole capped portfolio with the default
+    settings: (model, category levels)."""
+
+    def make():
+        port = capped(spark, data_dir)
+        model, enc, levels = poisson_gbm(port, boosting.TreeParams())
+        enc.unpersist()
+        return model, levels
+
+    return _memo(spark, data_dir, "portfolio_gbm", make)
+
+
+def portfolio_gbm_rates(spark: SparkSession, data_dir: str, port: DataFrame | None = None) -> DataFrame:
+    model, levels = portfolio_gbm(spark, data_dir)
+    enc, _ = tree_inputs(port if port is not None else capped(spark, data_dir), levels)
+    return gbm_rates(model, enc)
+
+
 def gbm_rates(model: boosting.BoostedModel, enc: DataFrame) -> DataFrame:
     scored = boosting.raw_scores(model, enc, ["id"])
     return scored.select(F.col("id").alias("policy_id"), F.greatest(F.exp("f"), F.lit(1e-12)).alias("rate_gbm"))
@@ -269,22 +300,19 @@ def gbm_rates(model: boosting.BoostedModel, enc: DataFrame) -> DataFrame:
 def gbm_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poisson boosted trees on claim rates weighted by exposure; fitted rate
     per portfolio policy."""
-    model, enc, _ = poisson_gbm(capped(spark, data_dir), boosting.TreeParams())
-    return gbm_rates(model, enc)
+    return portfolio_gbm_rates(spark, data_dir)
 
 
 def importance_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total split gain per input column of the Poisson trees."""
-    model, _, _ = poisson_gbm(capped(spark, data_dir), boosting.TreeParams())
+    model, _ = portfolio_gbm(spark, data_dir)
     return boosting.importance(spark, model, "gain")
 
 
 def gbm_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three tree configurations with early stopping on the validation split;
     the lowest validation deviance wins."""
-    rows = split_portfolio(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    results = _search(rows)
-    rows.unpersist()
+    results = search_results(spark, data_dir)
     data = [
         (i + 1, cfg[0], cfg[1], cfg[2], cfg[3], cfg[4], best, dev, chosen)
         for i, (cfg, best, dev, chosen, _) in enumerate(results)
@@ -296,6 +324,18 @@ def gbm_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_results(spark: SparkSession, data_dir: str):
+    """The tree configuration search on the stratified split (memoised)."""
+
+    def make():
+        rows = split_portfolio(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+        out = _search(rows)
+        rows.unpersist()
+        return out
+
+    return _memo(spark, data_dir, "gbm_search", make)
+
+
 def _search(rows: DataFrame):
     """Fit the configurations of `GBM_CONFIGS` with early stopping on the valid
     rows. The fits are independent, so they are submitted from separate threads
@@ -421,8 +461,7 @@ def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     pois = glm.fit_glm(rows, design, "poisson", robust=False, persist=False)
     nb = glm.fit_glm(rows, design, "negbin", alpha=0.1, start=pois.coefs, robust=False, persist=False)
     rows.unpersist()
-    model, enc, _ = poisson_gbm(port, boosting.TreeParams())
-    rates = gbm_rates(model, enc)
+    rates = portfolio_gbm_rates(spark, data_dir, port)
     out = port.select(
         "policy_id",
         "exposure",
@@ -449,7 +488,7 @@ def train_frequency_models(spark: SparkSession, data_dir: str, out_dir: str | No
     pois, active = glm.backward_elimination(poisson_rows(train, design), design)
     nb_results, chosen = alpha_search(train, valid, design, active, pois.coefs)
     alpha, _, nb = nb_results[chosen]
-    search = _search(rows)
+    search = search_results(spark, data_dir)
     best = next(r for r in search if r[3]) if any(r[3] for r in search) else search[0]
     gbm = best[4]
     levels = encode.learn_levels(train, encode.CATEGORIES)
@@ -571,7 +610,8 @@ def model_store(spark: SparkSession, data_dir: str, folder: str | None = None) -
     pois = glm.fit_glm(rows, design, "poisson", robust=False, persist=False)
     nb = glm.fit_glm(rows, design, "negbin", alpha=0.1, start=pois.coefs, robust=False, persist=False)
     rows.unpersist()
-    model, enc, levels = poisson_gbm(port, boosting.TreeParams())
+    model, levels = portfolio_gbm(spark, data_dir)
+    enc, _ = tree_inputs(port, levels)
     store_models(spark, folder, design, [c.position for c in design.columns], pois, nb, 0.1, model)
     design2, _, pois2, nb2, _, gbm2 = load_models(spark, folder)
     before = port.select("policy_id", glm.predict_count(design, pois.coefs).alias("a"), glm.predict_count(design, nb.coefs).alias("b"))
