@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
 
+import duckdb
 import numpy as np
 
+TABLES = ["policies", "claims", "predictions", "policy_changes"]
+
 
 def _norm(v):
     if v is None:
@@ -62,3 +66,13 @@ def assert_same(spark_df, duck_rel, rtol: float = 1e-9, atol: float = 1e-9, orde
     for i, (g, w) in enumerate(zip(got, want)):
         ok = all(_close(a, b, rtol, atol) for a, b in zip(g, w))
         assert ok, f"row {i} differs:\n spark {g}\n duck  {w}"
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con

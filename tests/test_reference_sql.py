@@ -7,8 +7,7 @@ import pytest
 
 from claimfreq.plans import evaluation, evaluation_sql, features, features_sql, portfolio, portfolio_sql
 from claimfreq.streaming import claim_totals, changes
-from conftest import duck_for
-from helpers import assert_same
+from helpers import assert_same, duck_for
 
 CASES = [
     ("prepare_portfolio", portfolio.prepare_portfolio, portfolio_sql.CAPPED_PORTFOLIO),
