@@ -348,3 +348,5 @@ SELECT *, CAST(CASE WHEN claim_count > 0 THEN 1 ELSE 0 END AS INTEGER) AS has_cl
 PREVIEW_ROWS = "SELECT * FROM policies ORDER BY IDpol LIMIT 10"
 
 TOP_ROWS = f"WITH c AS ({CATEGORY_EXPOSURE}) SELECT * FROM c ORDER BY exposure_sum DESC, region LIMIT 25"
+
+MODELLING_INPUT = f"WITH {PORTFOLIO_CTES} SELECT * FROM capped WHERE exposure > 0"

@@ -114,11 +114,21 @@ def scan_csv(
     path: str,
     schema: T.StructType | None = None,
     null_value: str = "",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Comma-separated file with a header. With a schema nothing is inferred;
-    without one the types are inferred from the data. `NA`, `NaN` and the
-    empty string are read as missing."""
-    reader = spark.read.option("header", True).option("nullValue", null_value).option("nanValue", "NaN")
+    without one the types are inferred from the data. An empty field is
+    missing, `NaN` is a floating-point NaN, surrounding spaces are kept.
+    `multi_line` allows quoted values with line breaks (files are then read
+    whole, not split)."""
+    reader = (
+        spark.read.option("header", True)
+        .option("nullValue", null_value)
+        .option("nanValue", "NaN")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", multi_line)
+    )
     if schema is not None:
         reader = reader.schema(schema).option("mode", "PERMISSIVE")
     else:
@@ -146,8 +156,17 @@ def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def sink_csv(df: DataFrame, path: str, header: bool = True) -> str:
-    """Overwrite `path` with `df` as comma-separated text (for small result tables)."""
-    df.write.mode("overwrite").option("header", header).csv(path)
+    """Overwrite `path` with `df` as comma-separated text with a header. Missing
+    values are empty fields, empty strings are quoted, spaces are kept."""
+    (
+        df.write.mode("overwrite")
+        .option("header", header)
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
