@@ -78,6 +78,7 @@ def running_totals(
     partition_by: list[str] | tuple[str, ...] = (),
     buckets: int | None = None,
     accuracy: int = 10000,
+    keep_bucket: bool = False,
 ) -> RunningTotals:
     """Inclusive running sums of `sums` in ascending (score, tiebreak) order.
 
@@ -85,7 +86,8 @@ def running_totals(
     within a group for a deterministic order (pass `tiebreak=None` when `score`
     alone is unique). Group columns must be non-null and few in number (models,
     strata, features). Returns the rows with one extra column per `sums` entry
-    holding the running sum, and a small table of per-group totals.
+    holding the running sum, and a small table of per-group totals. With
+    `keep_bucket` the rows also carry their bucket number `_b`.
     """
     partition_by = list(partition_by)
     nb = buckets or _default_buckets(df)
@@ -171,6 +173,7 @@ def running_totals(
     ).join(offsets, [*partition_by, "_b"], "left")
     out = running.select(
         *[c for c in df.columns],
+        *(["_b"] if keep_bucket else []),
         *[
             (F.coalesce(F.col(f"_off_{n}"), F.lit(0).cast(running.schema[f"_run_{n}"].dataType)) + F.col(f"_run_{n}")).alias(n)
             for n in names
@@ -184,26 +187,33 @@ def running_totals(
 SMALL_COUNT_TABLE = 200_000
 
 
-def _quantiles_from_counts(rows, partition_by, probs):
-    """Order statistics from collected (group..., value, count) rows."""
+def _quantiles_from_counts(table, partition_by, probs):
+    """Order statistics from a collected Arrow table (group..., _v, _c)."""
     import numpy as np
+    import pyarrow.compute as pc
 
-    groups: dict[tuple, list] = {}
-    for r in rows:
-        groups.setdefault(tuple(r[c] for c in partition_by), []).append((r["_v"], r["_c"]))
+    order = pc.sort_indices(table, sort_keys=[(c, "ascending") for c in partition_by] + [("_v", "ascending")])
+    table = table.take(order)
+    vals = table.column("_v").to_numpy(zero_copy_only=False).astype(float)
+    counts = table.column("_c").to_numpy(zero_copy_only=False).astype(np.int64)
+    keys = list(zip(*[table.column(c).to_pylist() for c in partition_by])) if partition_by else [()] * len(vals)
     out = []
-    for gvals, pairs in groups.items():
-        pairs.sort(key=lambda x: x[0])
-        vals = np.array([float(v) for v, _ in pairs])
-        cum = np.cumsum([c for _, c in pairs])
+    start = 0
+    while start < len(vals):
+        stop = start
+        while stop < len(vals) and keys[stop] == keys[start]:
+            stop += 1
+        v = vals[start:stop]
+        cum = np.cumsum(counts[start:stop])
         n = int(cum[-1])
         for p in probs:
             pos = p * (n - 1)
             lo = int(pos // 1)
             hi = min(lo + 1, n - 1)
-            v_lo = vals[np.searchsorted(cum, lo + 1)]
-            v_hi = vals[np.searchsorted(cum, hi + 1)]
-            out.append((*gvals, float(p), n, float(v_lo + (pos - lo) * (v_hi - v_lo))))
+            v_lo = v[np.searchsorted(cum, lo + 1)]
+            v_hi = v[np.searchsorted(cum, hi + 1)]
+            out.append((*keys[start], float(p), n, float(v_lo + (pos - lo) * (v_hi - v_lo))))
+        start = stop
     return out
 
 
@@ -240,7 +250,7 @@ def exact_quantiles(
     try:
         if counts.count() <= SMALL_COUNT_TABLE:
             # the count table's size is checked: bring it to the Spark driver whole
-            return spark.createDataFrame(_quantiles_from_counts(counts.collect(), partition_by, probs), schema)
+            return spark.createDataFrame(_quantiles_from_counts(counts.toArrow(), partition_by, probs), schema)
         ranked = running_totals(counts, "_v", None, {"_cum": F.col("_c")}, partition_by)
         totals = ranked.totals.collect()
         if not totals:

@@ -283,65 +283,63 @@ def category_exposure(df: DataFrame, column: str, exposure: str | None = None) -
 def feature_summary(df: DataFrame, numeric: list[str], categorical: list[str], top: int = 3) -> DataFrame:
     """Per feature: missing share; numeric min/p25/mean/p75/max and distinct
     count; categorical distinct count (NULL excluded) and the `top` most
-    frequent values with NULL counted as a value (ties by value, NULL last)."""
+    frequent values with NULL counted as a value (ties by value, NULL last).
+
+    The input is cached for the three small aggregations (overall statistics,
+    exact quartiles, level counts); the nine-row result is returned
+    materialised.
+    """
+    from pyspark import StorageLevel
+    from pyspark.sql import Window
+
     spark = df.sparkSession
-    types = {f.name: f.dataType for f in df.schema.fields}
-    n = F.count(F.lit(1))
-    aggs = []
-    for c in numeric + categorical:
-        aggs.append(F.avg(_missing(c, types[c]).cast("double")).alias(f"{c}__miss"))
-        aggs.append(F.count_distinct(_present(c, types[c])).alias(f"{c}__nu"))
-    for c in numeric:
-        v = _present(c, types[c])
-        aggs += [F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"), F.avg(v).alias(f"{c}__mean")]
-    head = df.agg(n.alias("_n"), *aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.lit("numeric" if c in numeric else "categorical").alias("kind"),
-                F.col(f"{c}__miss").alias("missing_rate"),
-                (F.col(f"{c}__min") if c in numeric else F.lit(None)).cast("double").alias("min"),
-                (F.col(f"{c}__mean") if c in numeric else F.lit(None)).cast("double").alias("mean"),
-                (F.col(f"{c}__max") if c in numeric else F.lit(None)).cast("double").alias("max"),
-                F.col(f"{c}__nu").cast("long").alias("n_unique"),
-                F.lit(i).alias("_o"),
+    src = df.select(*numeric, *categorical).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        types = {f.name: f.dataType for f in src.schema.fields}
+        aggs = []
+        for c in numeric + categorical:
+            aggs.append(F.avg(_missing(c, types[c]).cast("double")).alias(f"{c}__miss"))
+            aggs.append(F.count_distinct(_present(c, types[c])).alias(f"{c}__nu"))
+        for c in numeric:
+            v = _present(c, types[c])
+            aggs += [F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"), F.avg(v).alias(f"{c}__mean")]
+        head = src.agg(*aggs).first()
+        quart: dict[tuple[str, float], float] = {}
+        if numeric:
+            for r in exact_quantiles(long_values(src, numeric), "value", [0.25, 0.75], ["feature"]).collect():
+                quart[(r["feature"], r["p"])] = r["q"]
+        tops: dict[str, list] = {}
+        if categorical:
+            long = src.select(
+                F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in categorical])).alias("_fv")
+            ).select("_fv.*")
+            counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
+            # levels per feature are its distinct values: a small table after aggregation
+            w = Window.partitionBy("feature").orderBy(F.col("_c").desc(), F.col("value").asc_nulls_last())
+            for r in counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top).collect():
+                tops.setdefault(r["feature"], []).append((r["_r"], r["value"]))
+        rows = []
+        for c in numeric:
+            rows.append(
+                (c, "numeric", head[f"{c}__miss"], _fl(head[f"{c}__min"]), quart.get((c, 0.25)), _fl(head[f"{c}__mean"]),
+                 quart.get((c, 0.75)), _fl(head[f"{c}__max"]), int(head[f"{c}__nu"]), None)
             )
-            for i, c in enumerate(numeric + categorical)
-        ]
-    )
-    base = head.select(F.inline(entries))
-    qs = exact_quantiles(long_values(df, numeric), "value", [0.25, 0.75], ["feature"]) if numeric else None
-    if qs is not None:
-        wide = qs.groupBy("feature").pivot("p", [0.25, 0.75]).agg(F.first("q")).toDF("feature", "p25", "p75")
-        base = base.join(wide, "feature", "left")
-    else:
-        base = base.withColumn("p25", F.lit(None).cast("double")).withColumn("p75", F.lit(None).cast("double"))
-    if categorical:
-        long = df.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in categorical])).alias("_fv")
-        ).select("_fv.*")
-        counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
-        from pyspark.sql import Window
-
-        w = Window.partitionBy("feature").orderBy(F.col("_c").desc(), F.col("value").asc_nulls_last())
-        # per feature only the `top` best rows survive the window; levels per
-        # feature are the distinct values, a small table after aggregation
-        tops = (
-            counts.withColumn("_r", F.row_number().over(w))
-            .filter(F.col("_r") <= top)
-            .groupBy("feature")
-            .agg(F.sort_array(F.collect_list(F.struct("_r", "value"))).alias("_t"))
-            .select("feature", F.transform("_t", lambda x: x["value"]).alias("top_values"))
-        )
-        base = base.join(tops, "feature", "left")
-    else:
-        base = base.withColumn("top_values", F.lit(None).cast("array<string>"))
-    return base.orderBy("_o").select(
-        "feature", "kind", "missing_rate", "min", "p25", "mean", "p75", "max", "n_unique", "top_values"
+        for c in categorical:
+            vals = [v for _, v in sorted(tops.get(c, []), key=lambda x: x[0])]
+            rows.append((c, "categorical", head[f"{c}__miss"], None, None, None, None, None, int(head[f"{c}__nu"]), vals))
+    finally:
+        src.unpersist()
+    return spark.createDataFrame(
+        rows,
+        "feature string, kind string, missing_rate double, min double, p25 double, mean double, p75 double, "
+        "max double, n_unique bigint, top_values array<string>",
     )
 
 
+def _fl(v):
+    return None if v is None else float(v)
+
+
 def target_by_level(df: DataFrame, column: str, target: Column, exposure: str | None = None) -> DataFrame:
     """Per non-null level: rows, exposure and sum(y*e)/sum(e), or mean(y) when
     there is no exposure or the level's exposure is <= 0."""

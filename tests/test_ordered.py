@@ -44,3 +44,11 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch, small_table):
     got = {r["p"]: r["q"] for r in exact_quantiles(df, "v", probs).collect()}
     for p in probs:
         assert got[p] == pytest.approx(float(np.quantile(vals, p)), abs=1e-12)
+
+
+def test_hot_score_is_spread_over_buckets(spark):
+    df = _frame(spark)
+    rt = running_totals(df, "s", "id", {"n": F.lit(1).cast("long")}, [], buckets=6, keep_bucket=True)
+    sizes = [r["count"] for r in rt.rows.groupBy("_b").count().collect()]
+    # a third of the rows share one score, yet no bucket holds a third of them
+    assert len(sizes) >= 5 and max(sizes) < 0.3 * df.count()
