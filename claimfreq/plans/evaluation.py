@@ -170,7 +170,7 @@ def evaluation_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write every evaluation table of the test split under one folder and
     return the model comparison. The test rows are written once and every
     table is computed from that copy."""
-    out = out_dir or tables.work_dir(spark, "evaluation")
+    out = out_dir or tables.work_dir(spark, "evaluation", data_dir)
     test_path = tables.sink_parquet(test_rows(spark, data_dir), os.path.join(out, "_test_rows"))
     test = spark.read.parquet(test_path)
     feats = ev.attach_features(test, uncapped(spark, data_dir), FEATURES)

@@ -480,7 +480,7 @@ def train_frequency_models(spark: SparkSession, data_dir: str, out_dir: str | No
     search) and the Poisson trees (configuration search), score every policy,
     write predictions partitioned by split and store models and design spec.
     Returns the predictions read back from storage."""
-    out = out_dir or tables.work_dir(spark, "training")
+    out = out_dir or tables.work_dir(spark, "training", data_dir)
     rows = split_portfolio(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     valid = rows.filter(F.col("split") == "valid")
@@ -603,7 +603,7 @@ def model_store(spark: SparkSession, data_dir: str, folder: str | None = None) -
     """Fit the Poisson GLM, the NB GLM (alpha 0.1) and the Poisson trees, store
     them with the design spec, reload them and check that the reloaded models
     score exactly as before; returns the reloaded Poisson coefficients."""
-    folder = folder or tables.work_dir(spark, "model_store")
+    folder = folder or tables.work_dir(spark, "model_store", data_dir)
     port = capped(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     design = encode.learn_glm_design(port)
     rows = poisson_rows(port, design).persist(StorageLevel.MEMORY_AND_DISK)

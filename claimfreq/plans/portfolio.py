@@ -43,7 +43,7 @@ def prepare_portfolio(spark: SparkSession, data_dir: str, out_dir: str | None =
     the capped table read back from storage. The capped table is derived from
     the written uncapped one, so the raw files are joined only once.
     """
-    out = out_dir or tables.work_dir(spark, "portfolio")
+    out = out_dir or tables.work_dir(spark, "portfolio", data_dir)
     pol = tables.policies(spark, data_dir)
     clm = tables.claims(spark, data_dir)
     un_path = tables.sink_parquet(prepare.uncapped_portfolio(pol, clm), os.path.join(out, "uncapped"))
@@ -133,7 +133,7 @@ def inspect_portfolio(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Inspect the raw policy file: write the overview, missing rates, role
     statistics and a reproducible simple random sample of lines; return the
     sample read back from storage."""
-    out = out_dir or tables.work_dir(spark, "inspect")
+    out = out_dir or tables.work_dir(spark, "inspect", data_dir)
     pol = raw_policies(spark, data_dir)
     tables.sink_parquet(profile.table_overview(pol, POLICY_ROLES).coalesce(1), os.path.join(out, "overview"))
     tables.sink_parquet(profile.missing_rates(pol).coalesce(1), os.path.join(out, "missing_rates"))
@@ -233,6 +233,6 @@ def current_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_policy_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the policy file and write the current policy
     table (overwrite, so a rerun gives the same table); return it read back."""
-    out = out_dir or tables.work_dir(spark, "current_policies")
+    out = out_dir or tables.work_dir(spark, "current_policies", data_dir)
     path = tables.sink_parquet(current_policies(spark, data_dir), out)
     return spark.read.parquet(path)

@@ -196,6 +196,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for tables a job writes, under the session's checkpoint folder."""
+def work_dir(spark: SparkSession, name: str, data_dir: str | None = None) -> str:
+    """A folder for tables a job writes, under the session's checkpoint folder;
+    with `data_dir`, one folder per input folder, so jobs over different inputs
+    never overwrite each other's tables."""
+    if data_dir is not None:
+        import hashlib
+
+        name = f"{name}-{hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]}"
     return os.path.join(checkpoint_dir(spark), "claimfreq", name)

@@ -11,7 +11,6 @@ changed policy, plus every changed policy whose winner is not a delete.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +59,6 @@ def run_policy_changes(
 def stream_policy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current policy table after streaming the whole change feed of `data_dir`."""
     feed = tables.table_path(data_dir, "policy_changes")
-    tag = hashlib.sha1(os.path.abspath(feed).encode()).hexdigest()[:12]
-    return run_policy_changes(spark, tables.table_path(data_dir, "policies"), feed, tables.work_dir(spark, f"policy_changes-{tag}"))
+    out = tables.work_dir(spark, "policy_changes", data_dir)
+    return run_policy_changes(spark, tables.table_path(data_dir, "policies"), feed, out)
 

@@ -9,7 +9,6 @@ policies it touched (see `claimfreq.streaming.upsert_log`).
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,5 +50,4 @@ def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim totals per policy after streaming the whole ledger of `data_dir`."""
     ledger = tables.table_path(data_dir, "claims")
-    tag = hashlib.sha1(os.path.abspath(ledger).encode()).hexdigest()[:12]
-    return run_claim_totals(spark, ledger, tables.work_dir(spark, f"claim_totals-{tag}"))
+    return run_claim_totals(spark, ledger, tables.work_dir(spark, "claim_totals", data_dir))
