@@ -38,11 +38,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Buckets follow the shuffle partitions, up to this many: the bucket of a row is
+# found by a comparison tree over the cut literals, whose size grows with it.
+MAX_BUCKETS = 2048
+
+
 def _default_buckets(df: DataFrame) -> int:
     try:
-        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     except Exception:
-        return 8
+        n = 8
+    return max(1, min(n, MAX_BUCKETS))
 
 
 def _group_match(partition_by: list[str], values: tuple) -> Column:
