@@ -57,7 +57,7 @@ def assert_same(spark_df, duck_rel, rtol: float = 1e-9, atol: float = 1e-9, orde
     got = rows_of([r.asDict(recursive=True) for r in spark_df.collect()], columns)
     dcols = [d[0] for d in duck_rel.description]
     missing = [c for c in columns if c not in dcols]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"expected result lacks columns {missing}"
     want = [tuple(_norm(r[dcols.index(c)]) for c in columns) for r in duck_rel.fetchall()]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     if not ordered:
