@@ -105,3 +105,21 @@ def test_quantile_edges_and_right_closed_bins(spark):
 def test_quantile_edges_fall_back_to_midpoint(spark):
     df = spark.createDataFrame([(2.0,)] * 5 + [(4.0,)] * 5, "v double")
     assert binning.quantile_edges(df, ["v"], 10)["v"] == [2.0, 3.0, 4.0]
+
+
+def test_select_split_checks_columns(spark):
+    df = spark.createDataFrame([(1, 1.0, 0.0, 0.1)], "policy_id long, exposure double, claim_count double, yhat_poisson double")
+    with pytest.raises(ValueError, match="yhat_negbin, yhat_gbm"):
+        evaluate.select_split(df)
+    full = df.withColumn("yhat_negbin", F.lit(0.1)).withColumn("yhat_gbm", F.lit(0.1))
+    # without a split column every row counts as test
+    assert evaluate.select_split(full).count() == 1
+
+
+def test_gini_is_null_without_claims(spark):
+    rows = [(i, 1.0, 0.0, 0.1 * i, 0.1, 0.1, "test") for i in range(1, 5)]
+    df = spark.createDataFrame(
+        rows, "policy_id long, exposure double, claim_count double, yhat_poisson double, yhat_negbin double, yhat_gbm double, split string"
+    )
+    assert all(r["gini"] is None for r in evaluate.gini(df).collect())
+    assert all(r["auc"] is None for r in evaluate.roc_auc(df).collect())
