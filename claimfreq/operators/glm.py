@@ -176,8 +176,11 @@ def _kernel(beta: np.ndarray, posmap: np.ndarray, lin_cols: np.ndarray, family:
                 if family == "gaussian":
                     r2 = (w * (y - mu)) ** 2
                 acc[s + n_scalar :] += (X.T @ (X * r2[:, None])).ravel()
+        from pyspark import TaskContext
+
         nz = np.nonzero(acc)[0]
-        yield pa.RecordBatch.from_arrays([pa.array(nz.astype(np.int32)), pa.array(acc[nz])], names=["k", "v"])
+        pid = np.full(nz.size, TaskContext.get().partitionId(), dtype=np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(pid), pa.array(nz.astype(np.int32)), pa.array(acc[nz])], names=["pid", "k", "v"])
 
     return run, size
 
@@ -198,13 +201,27 @@ def _pinv(A: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pass(rows: DataFrame, beta, posmap, lin_cols, family, alpha, robust):
+# Up to this many partial entries (partitions x matrix size) the partials are
+# summed on the Spark driver in partition order, so a refit on the same input
+# reproduces its coefficients bit for bit; beyond it Spark sums them.
+DIRECT_REDUCE_ENTRIES = 4_000_000
+
+
+def _pass(rows: DataFrame, beta, posmap, lin_cols, family, alpha, robust, n_parts: int):
     p = beta.shape[0]
     func, size = _kernel(beta, posmap, lin_cols, family, alpha, robust)
-    parts = rows.mapInArrow(func, "k int, v double")
-    got = parts.groupBy("k").agg(F.sum("v").alias("v")).toArrow()
+    parts = rows.mapInArrow(func, "pid int, k int, v double")
     acc = np.zeros(size)
-    acc[got.column("k").to_numpy()] = got.column("v").to_numpy()
+    if n_parts * size <= DIRECT_REDUCE_ENTRIES:
+        got = parts.toArrow()
+        pid = got.column("pid").to_numpy()
+        k = got.column("k").to_numpy()
+        v = got.column("v").to_numpy()
+        order = np.lexsort((pid, k))
+        np.add.at(acc, k[order], v[order])
+    else:
+        got = parts.groupBy("k").agg(F.sum("v").alias("v")).toArrow()
+        acc[got.column("k").to_numpy()] = got.column("v").to_numpy()
     A = acc[: p * p].reshape(p, p)
     b = acc[p * p : p * p + p]
     s = acc[p * p + p : p * p + p + 8]
@@ -243,6 +260,7 @@ def fit_glm(
     lin_cols = np.array([posmap[pos] for pos in lin_positions], dtype=np.int64)
 
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK) if persist else rows
+    n_parts = cached.rdd.getNumPartitions()
     try:
         beta = np.zeros(p)
         if start:
@@ -265,7 +283,7 @@ def fit_glm(
         it = 0
         while True:
             it += 1
-            A, b, s, M = _pass(cached, beta, posmap, lin_cols, family, a, robust)
+            A, b, s, M = _pass(cached, beta, posmap, lin_cols, family, a, robust, n_parts)
             dev = s[2]
             if (
                 prev_dev is not None
