@@ -95,10 +95,14 @@ def running_totals(
     holding the running sum, and a small table of per-group totals. With
     `keep_bucket` the rows also carry their bucket number `_b`.
     """
-    partition_by = list(partition_by)
+    keys = list(partition_by)
     nb = buckets or _default_buckets(df)
     tb_name = "_tb"
     base = df.withColumn(tb_name, F.col(tiebreak) if tiebreak else F.lit(0).cast("long"))
+    # without groups, one constant group keeps every window below keyed
+    partition_by = keys or ["_g"]
+    if not keys:
+        base = base.withColumn("_g", F.lit(0))
     score_type = base.schema[score].dataType
     tb_type = base.schema[tb_name].dataType
     key = F.struct(F.col(score).alias("s"), F.col(tb_name).alias("t"))
@@ -151,7 +155,7 @@ def running_totals(
             F.struct(F.lit(s).cast(score_type).alias("s"), F.lit(t).cast(tb_type).alias("t")) for s, t in cuts
         ]
         tree = _search_tree(key, lits, 0, len(lits))
-        bucket = tree if not partition_by else F.when(_group_match(partition_by, gvals), tree).otherwise(bucket)
+        bucket = tree if not keys else F.when(_group_match(partition_by, gvals), tree).otherwise(bucket)
     with_bucket = base.withColumn("_b", bucket.cast("int"))
 
     # 3. per-bucket totals -> exclusive offsets (small table)
@@ -164,6 +168,8 @@ def running_totals(
         *[F.sum(F.col(n)).over(w_off).alias(f"_off_{n}") for n in names],
     )
     totals = per_bucket.groupBy(*partition_by).agg(*[F.sum(F.col(n)).alias(n) for n in names])
+    if not keys:
+        totals = totals.drop("_g")
     n_groups = max(1, len(group_cuts))
     if n_groups * nb <= _BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
