@@ -366,7 +366,10 @@ def _search(rows: DataFrame):
 
 
 def _app_tree_fit(port: DataFrame, objective: str, label):
-    rows = _app_rows(port)
+    """Trees on bonus-malus, driver age and the fuel and area dummies with
+    exposure weights. Every row is used: a missing number counts as 0.0 and a
+    missing level as no dummy."""
+    rows = port
     levels = encode.learn_levels(rows, APP_FEATURES_CATEGORICAL)
     enc, dummies = tree_inputs(rows, levels, APP_FEATURES_LINEAR)
     enc = enc.withColumn("_label", label)
