@@ -57,9 +57,10 @@ def link_buckets(ws: Workspace, members: DataFrame, confirm: Callable[[DataFrame
     """Components of the confirmed pairs among nodes that share a bucket.
 
     `members` has columns bucket and node. `confirm` gets distinct pairs (a, b)
-    and returns those that are truly linked. Each round picks probes among the
-    nodes outside a bucket's largest component: all of them where they are few,
-    else a few, twice as many each round. Probes are compared with every node of
+    and returns those that are truly linked. In the first round a bucket's probe is
+    its smallest node, so buckets that overlap mostly share it. Later rounds pick
+    probes among the nodes outside a bucket's largest component: all of them where
+    they are few, else a few, twice as many each round. Probes are compared with every node of
     the bucket in another component and then leave it. A bucket with one
     component left is finished, so no pair that could join two components is
     passed over, while a tight group of n nodes costs a few times n comparisons
@@ -67,19 +68,23 @@ def link_buckets(ws: Workspace, members: DataFrame, confirm: Callable[[DataFrame
     """
     current = ws.save(members.distinct().withColumn("part", F.col("node")))
     known = current.select("node", F.col("part").alias("component")).limit(0)
-    width = 2
+    width = 1
     while True:
         parts = current.groupBy("bucket", "part").agg(F.count("*").alias("n"))
         buckets = (
             parts.groupBy("bucket")
-            .agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+            .agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"), F.min("part").alias("least"))
             .where("parts > 1")
-            .select("bucket", F.col("main.part").alias("main"), (F.col("n") - F.col("main.n")).alias("outside"))
+            .select("bucket", "least", F.col("main.part").alias("main"), (F.col("n") - F.col("main.n")).alias("outside"))
         )
-        picked = (F.col("outside") <= FEW) | (F.pmod(F.xxhash64("node", F.lit(width)), "outside") < width)
+        if width == 1:
+            probe = F.col("node") == F.col("least")
+        else:
+            few = (F.col("outside") <= FEW) | (F.pmod(F.xxhash64("node", F.lit(width)), "outside") < width)
+            probe = few & (F.col("part") != F.col("main"))
         opened = ws.save(
             current.join(buckets, "bucket")
-            .withColumn("probe", (F.col("part") != F.col("main")) & picked)
+            .withColumn("probe", probe)
             .select("bucket", "node", "part", "probe")
         )
         ws.drop(current)

@@ -1,7 +1,7 @@
 """Near-duplicate documents by HyperMinHash.
 
 A document is its set of distinct word runs (shingles). The 64-bit shingle
-hashes fall into 128 buckets; a bucket keeps of its smallest hash the number of
+hashes fall into 252 buckets; a bucket keeps of its smallest hash the number of
 leading zeros and ten mantissa bits, two bytes in all. Bands of such registers
 propose candidates, a Jaccard estimate corrected for registers that agree by
 chance drops most wrong ones, and the full sets decide.
@@ -20,17 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimfreq.llm.components import link_buckets
 from claimfreq.llm.wordhash import mix, shingle_hashes, word_hashes
 from claimfreq.llm.workspace import Workspace
 
-REGISTERS = 128
-BAND = 4
+REGISTERS = 252
+BAND = 6  # at a similarity of 0.8, one pair in 300,000 shares none of the 42 bands
 MANTISSA_BITS = 10
-VALUE_BITS = 57  # of a 64-bit hash, seven bits choose the register
+VALUE_BITS = 56  # of a 64-bit hash, the upper eight choose the register
 _SEEDS = np.random.default_rng(11)
 #: For each register, the order in which it looks for a filled one if it is empty.
 _PROBES = np.array([_SEEDS.permutation(REGISTERS) for _ in range(REGISTERS)])
@@ -39,18 +39,20 @@ _BAND_SEEDS = mix(np.arange(1, REGISTERS // BAND + 1, dtype=np.uint64))
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, slack: float = 0.2) -> DataFrame:
     """One row per row of `docs` (columns doc_id and text are used): doc_id,
-    n_shingles, component_id (smallest doc_id reachable through links) and kept.
+    n_shingles, component_id (smallest doc_id reachable through links), kept,
+    text_hash and group (a name of the component; null without words).
 
     Two documents are linked when 100 * shared >= percent * all of their
     distinct shingles. `slack` is how far below that the estimate may lie before
-    a candidate is dropped: 0.2 is more than five standard errors.
+    a candidate is dropped: 0.2 is almost eight standard errors.
     """
     ws = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     rows = ws.save(
         texts.mapInArrow(
             lambda batches: _signatures(batches, shingle),
-            "doc_id long, n_shingles long, node long, registers binary",
+            "doc_id long, n_shingles long, node long, registers binary, text_hash long",
         )
     )
     classes = ws.save(
@@ -82,13 +84,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, slack:
     labelled = classes.select("node", "doc_id").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (
-        rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
-        .join(labelled.select("node", "component").join(smallest, "component").select("node", "component_id"), "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        rows.select("doc_id", "n_shingles", "text_hash", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
+        .join(labelled.select("node", "component").join(smallest, "component").select("node", "component", "component_id"), "node", "left")
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .withColumn("kept", F.coalesce(F.expr("doc_id = component_id"), F.lit(False)))
+        .select("doc_id", "n_shingles", "component_id", "kept", "text_hash", F.col("component").alias("group"))
     )
 
 
+def distinct_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """`docs` with one row of each group of near duplicates, that with the smallest
+    doc_id. Rows without words all stay."""
+    found = near_duplicates(docs, shingle, percent)
+    first = found.where("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("x")).select("x.*")
+    stays = first.unionAll(found.where("group is null").select("doc_id", "text_hash").distinct())
+    stays = stays.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
+    copy = F.row_number().over(Window.partitionBy("own_id", "own_hash").orderBy("own_id"))
+    joined = rows.join(stays, F.expr("own_id <=> id and own_hash = hash")).withColumn("copy", copy)
+    return joined.where(F.col("copy").eqNullSafe(1) | (F.trim(F.coalesce(F.col("doc.text"), F.lit(""))) == "")).select("doc.*")
+
+
 def _sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text."""
     hashes, begins = shingle_hashes(*word_hashes(texts), shingle)
@@ -112,22 +128,24 @@ def _signatures(batches, shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in _parts(batches):
         sizes, nodes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
         least = np.full((len(batch), REGISTERS), np.iinfo(np.uint64).max, np.uint64)
-        firsts = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(VALUE_BITS)
+        firsts = np.arange(REGISTERS + 1, dtype=np.uint64) << np.uint64(VALUE_BITS)
         for i, values in enumerate(_sets(batch["text"], shingle)):
             if not len(values):
                 continue
             sizes[i], nodes[i] = len(values), _node(values)
             at = np.searchsorted(values, firsts)
-            filled = np.diff(np.append(at, len(values))) > 0
-            least[i, filled] = values[at[filled]] & np.uint64((1 << VALUE_BITS) - 1)
+            filled = np.diff(at) > 0
+            if not filled.any():
+                filled[0], at[0] = True, 0
+            least[i, filled] = values[at[:-1][filled]] & np.uint64((1 << VALUE_BITS) - 1)
             if not filled.all():
                 empty = np.flatnonzero(~filled)
                 probes = _PROBES[empty]
                 least[i, empty] = least[i, probes[np.arange(len(empty)), filled[probes].argmax(1)]]
         packed = _compress(least)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes), pa.array(nodes), pa.array([r.tobytes() for r in packed], pa.binary())],
-            ["doc_id", "n_shingles", "node", "registers"],
+            [batch["doc_id"], pa.array(sizes), pa.array(nodes), pa.array([r.tobytes() for r in packed], pa.binary()), batch["text_hash"]],
+            ["doc_id", "n_shingles", "node", "registers", "text_hash"],
         )
 
 
@@ -145,7 +163,10 @@ def _registers(column: pa.Array) -> np.ndarray:
 
 def _bands(batches) -> Iterator[pa.RecordBatch]:
     for batch in _parts(batches, 4096):
-        keys = mix(np.ascontiguousarray(_registers(batch["registers"])).view(np.uint64) ^ _BAND_SEEDS)
+        bands = _registers(batch["registers"]).reshape(len(batch), -1, BAND).astype(np.uint64)
+        keys = np.broadcast_to(_BAND_SEEDS, bands.shape[:2])
+        for j in range(BAND):
+            keys = mix(keys ^ bands[:, :, j])
         nodes = np.repeat(batch["node"].to_numpy(), keys.shape[1])
         yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(nodes)], ["bucket", "node"])
 
@@ -154,7 +175,7 @@ def chance_agreement(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Expected share of registers that agree although two sets of n and m
     elements have none in common: over all leading-zero counts, the chance that
     both smallest values lie in the same mantissa cell."""
-    n, m = n / REGISTERS, m / REGISTERS
+    n, m = n / 256, m / 256
     low = 0.5 ** np.arange(1, VALUE_BITS - MANTISSA_BITS)
     rate = (n + m)[:, None]
     mass = np.exp(-rate * low) - np.exp(-rate * 2 * low)

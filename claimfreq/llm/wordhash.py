@@ -42,9 +42,10 @@ ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-def word_hashes(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of `texts` in order, and where each text's words begin
-    (one entry more than texts). A null text has no words. A-Z equal a-z."""
+    (one entry more than texts). A null text has no words. A-Z equal a-z. With
+    `prefix`, only so many first bytes of a word count."""
     texts = texts.fill_null("").cast(pa.large_string())
     edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or edges[-1] == edges[0]:
@@ -56,6 +57,8 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np
     cut[edges] = True
     starts = np.flatnonzero(inside & (cut[:-1] | ~np.concatenate(([False], inside[:-1]))))
     ends = np.flatnonzero(inside & (cut[1:] | ~np.concatenate((inside[1:], [False])))) + 1
+    if prefix:
+        ends = np.minimum(ends, starts + prefix)
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
