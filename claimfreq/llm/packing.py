@@ -35,8 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 1024, end: int = 2
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 rows, pieces, starts, ids = [], [], [], []
-                for i, text in enumerate(part["text"]):
-                    found = encoder(tokenizer).encode(text.as_py(), end)
+                for i, found in enumerate(encoder(tokenizer).encode_all(part["text"], end)):
                     first = (len(found) // 4 - 1) % size + 1
                     begins = [0, *range(first, len(found) // 4, size)]
                     rows += [i] * len(begins)

@@ -1,22 +1,32 @@
-"""Token ids of whole texts, encoded word by word with a cache.
+"""Token ids of whole texts, encoded piece by piece with a cache.
 
 A byte-level BPE tokenizer never merges across a single space or line break
-between two other characters, so a text may be cut before each of them. Words
-repeat, so most pieces come from the cache and the ids stay the same.
+between two other characters, nor from a letter or digit to a sign after it. So
+texts are cut there, in numpy; pieces repeat, most come from the cache, and the
+ids are those of the whole text.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-import re
+from array import array
 
 import numpy as np
+import pyarrow as pa
+
+from claimfreq.llm.wordhash import run_hashes, text_bytes
 
-_DOUBLE_SPACE = re.compile(r"\s\s")
-_SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 #: Cached pieces of one Python worker; a full cache starts anew.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 600_000
+_SPACE, _SIGN, _ALPHANUMERIC = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
+_SPACE[[*range(9, 14), *range(28, 33)]] = True
+_ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+_SIGN[33:127] = ~_ALPHANUMERIC[33:127]
+#: Byte-level BPE writes bytes that do not print as the characters from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_AS_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+SPACE_LETTER = chr(_AS_LETTERS[32])
 
 
 def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -25,6 +35,22 @@ def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return file.read()
 
 
+def cuts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Where pieces begin: at every text, at a space or line break between two other
+    characters, and at a sign after a letter or digit."""
+    space = _SPACE[data]
+    for lead, follow in ((0xC2, (0x85, 0xA0)), (0xE1, (0x9A,)), (0xE2, (0x80, 0x81)), (0xE3, (0x80,))):
+        at = np.flatnonzero(data[:-1] == lead)  # characters that may be wide spaces
+        at = at[np.isin(data[at + 1], follow)]
+        for j in range(2 if lead == 0xC2 else 3):
+            space[np.minimum(at + j, len(data) - 1)] = True
+    begin = np.zeros(len(data), bool)
+    begin[1:-1] = ((data[1:-1] == 32) | (data[1:-1] == 10)) & ~space[:-2] & ~space[2:]
+    begin[1:] |= _SIGN[data[1:]] & _ALPHANUMERIC[data[:-1]]
+    begin[edges[:-1][edges[:-1] < len(data)]] = True
+    return np.flatnonzero(begin)
+
+
 class Encoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -32,26 +58,49 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.cache: dict[str, bytes] = {}
+        self.cache: dict[int, bytes] = {}
 
     def encode(self, text: str | None, end: int) -> bytes:
         """Ids of `text` and then `end`, as little-endian unsigned 32-bit integers."""
+        return self.encode_all(pa.array([text], pa.string()), end)[0]
+
+    def encode_all(self, texts: pa.Array, end: int) -> list[bytes]:
+        """`encode` for each text. A null text is an empty one."""
+        data, edges = text_bytes(texts)
         last = end.to_bytes(4, "little")
-        if not text:
-            return last
-        if "\0" in text or _DOUBLE_SPACE.search(text):
-            pieces = _SAFE_CUT.split(text)
-        else:
-            pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-        cache = self.cache
-        missing = [p for p in set(pieces) if p not in cache]
-        if missing:
-            if len(cache) + len(missing) > CACHE_SIZE:
-                cache.clear()
-                missing = list(set(pieces))
-            found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            cache.update((p, np.array(x.ids, "<u4").tobytes()) for p, x in zip(missing, found, strict=True))
-        return b"".join([cache[p] for p in pieces]) + last
+        if not len(data):
+            return [last] * len(texts)
+        starts = cuts(data, edges)
+        ends = np.append(starts[1:], len(data))
+        keys, first, which = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        pool = self._pieces(data, keys.tolist(), starts[first], ends[first])
+        sizes = np.fromiter(map(len, pool), np.int64, len(pool)) // 4
+        places, counts = np.cumsum(sizes) - sizes, sizes[which]
+        before = np.concatenate(([0], np.cumsum(counts)))
+        ids = np.frombuffer(b"".join(pool), "<u4")[np.repeat(places[which] - before[:-1], counts) + np.arange(before[-1])]
+        bounds = before[np.searchsorted(starts, edges)]
+        return [ids[a:b].tobytes() + last for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    def _pieces(self, data: np.ndarray, keys: list[int], starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """Ids of the distinct pieces with these hashes."""
+        cache, raw, tokenize = self.cache, data.tobytes(), self.tokenizer.model.tokenize
+        if len(cache) + len(keys) > CACHE_SIZE:
+            cache.clear()
+        mixed = []
+        for i in [i for i, key in enumerate(keys) if key not in cache]:
+            piece = raw[starts[i] : ends[i]]
+            word = piece[1:] if piece[0] == 32 else piece
+            if word.isalpha() or word and word.decode().isalpha():  # one unit to the tokenizer
+                symbols = piece.decode("latin-1").translate(_AS_LETTERS) if not word.isascii() else word.decode()
+                if word.isascii() and word is not piece:
+                    symbols = SPACE_LETTER + symbols
+                cache[keys[i]] = array("I", [x.id for x in tokenize(symbols)]).tobytes()
+            else:
+                mixed.append((keys[i], piece.decode()))
+        if mixed:
+            found = self.tokenizer.encode_batch_fast([x[1] for x in mixed], add_special_tokens=False)
+            cache.update((key, np.array(x.ids, "<u4").tobytes()) for (key, _), x in zip(mixed, found, strict=True))
+        return [cache[key] for key in keys]
 
 
 @functools.lru_cache(maxsize=2)

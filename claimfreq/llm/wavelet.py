@@ -133,13 +133,14 @@ def write_corpus(docs: DataFrame, tokenizer: str, end: int = 0) -> DataFrame:
 
         part, number = TaskContext.get().partitionId(), 0
         ids, lengths, tokens, size = [], [], [], 0
-        rows = (row for batch in batches for row in zip(batch["doc_id"], batch["text"], strict=True))
+        parts = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
+        rows = (row for x in parts for row in zip(x["doc_id"], encoder(tokenizer).encode_all(x["text"], end), strict=True))
         done = False
         while not done:
             row = next(rows, None)
             done = row is None
             if row:
-                found = encoder(tokenizer).encode(row[1].as_py(), end)
+                found = row[1]
                 ids.append(row[0].as_py())
                 lengths.append(len(found) // 4)
                 tokens.append(found)

@@ -42,16 +42,24 @@ ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts and where each begins. A null text has none."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    if not len(texts):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if edges[-1] == edges[0]:
+        return np.empty(0, np.uint8), edges - edges[0]
+    return np.frombuffer(texts.buffers()[2], np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
 def word_hashes(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of `texts` in order, and where each text's words begin
     (one entry more than texts). A null text has no words. A-Z equal a-z. With
     `prefix`, only so many first bytes of a word count."""
-    texts = texts.fill_null("").cast(pa.large_string())
-    edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    if not len(texts) or edges[-1] == edges[0]:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[edges[0] : edges[-1]]
-    edges = edges - edges[0]
+    data, edges = text_bytes(texts)
+    if not len(data):
+        return np.empty(0, np.uint64), edges
     inside = word_bytes[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[edges] = True
@@ -59,6 +67,11 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, prefix: int
     ends = np.flatnonzero(inside & (cut[1:] | ~np.concatenate((inside[1:], [False])))) + 1
     if prefix:
         ends = np.minimum(ends, starts + prefix)
+    return run_hashes(data, starts, ends, _VALUE), np.searchsorted(starts, edges)
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE) -> np.ndarray:
+    """Hashes of the byte runs of `data` from `starts` to `ends`, which must ascend."""
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -67,11 +80,11 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, prefix: int
         size = int(ends[to - 1] - base)
         up, down = (_UP, _DOWN) if size <= _BLOCK else (_powers(_BASE, size + 1), _powers(_UNBASE, size + 1))
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_VALUE[data[base : base + size]] * up[:size], out=sums[1:])
+        np.cumsum(values[data[base : base + size]] * up[:size], out=sums[1:])
         first, last = starts[at:to] - base, ends[at:to] - base
         out[at:to] = (sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64)
         at = to
-    return mix(out), np.searchsorted(starts, edges)
+    return mix(out)
 
 
 def shingle_hashes(words: np.ndarray, begins: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
