@@ -56,11 +56,12 @@ def _fingerprint(edges: DataFrame) -> tuple:
 def link_buckets(ws: Workspace, members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of the confirmed pairs among nodes that share a bucket.
 
-    `members` has columns bucket and node. `confirm` gets distinct pairs (a, b)
+    `members` has columns bucket, node and copies (how many rows a node stands for;
+    the text that is copied most is mostly the one others derive from). `confirm` gets distinct pairs (a, b)
     and returns those that are truly linked. In the first round a bucket's probe is
-    its smallest node, so buckets that overlap mostly share it. Later rounds pick
+    its most copied node, so buckets that overlap mostly share it. Later rounds pick
     probes among the nodes outside a bucket's largest component: all of them where
-    they are few, else a few, twice as many each round. Probes are compared with every node of
+    they are few, else a few, 16 times as many each round. Probes are compared with every node of
     the bucket in another component and then leave it. A bucket with one
     component left is finished, so no pair that could join two components is
     passed over, while a tight group of n nodes costs a few times n comparisons
@@ -70,22 +71,24 @@ def link_buckets(ws: Workspace, members: DataFrame, confirm: Callable[[DataFrame
     known = current.select("node", F.col("part").alias("component")).limit(0)
     width = 1
     while True:
-        parts = current.groupBy("bucket", "part").agg(F.count("*").alias("n"))
+        parts = current.groupBy("bucket", "part").agg(
+            F.count("*").alias("n"), F.max(F.struct("copies", "node")).alias("top")
+        )
         buckets = (
             parts.groupBy("bucket")
-            .agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"), F.min("part").alias("least"))
+            .agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"), F.max("top").alias("top"))
             .where("parts > 1")
-            .select("bucket", "least", F.col("main.part").alias("main"), (F.col("n") - F.col("main.n")).alias("outside"))
+            .select("bucket", F.col("top.node").alias("top"), F.col("main.part").alias("main"), (F.col("n") - F.col("main.n")).alias("outside"))
         )
         if width == 1:
-            probe = F.col("node") == F.col("least")
+            probe = F.col("node") == F.col("top")
         else:
             few = (F.col("outside") <= FEW) | (F.pmod(F.xxhash64("node", F.lit(width)), "outside") < width)
             probe = few & (F.col("part") != F.col("main"))
         opened = ws.save(
             current.join(buckets, "bucket")
             .withColumn("probe", probe)
-            .select("bucket", "node", "part", "probe")
+            .select("bucket", "node", "copies", "part", "probe")
         )
         ws.drop(current)
         if opened.isEmpty():
@@ -107,12 +110,11 @@ def link_buckets(ws: Workspace, members: DataFrame, confirm: Callable[[DataFrame
         known = ws.save(_relabel(known, merged))
         current = ws.save(
             opened.where("not probe")
-            .select("bucket", "node")
             .join(known, "node", "left")
-            .select("bucket", "node", F.coalesce("component", "node").alias("part"))
+            .select("bucket", "node", "copies", F.coalesce("component", "node").alias("part"))
         )
         ws.drop(opened)
-        width *= 2
+        width *= 16
 
 
 def _relabel(known: DataFrame, merged: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def _deduplicated(docs: DataFrame, min_words: int, similarity: float) -> DataFra
             F.min(F.struct("id", "text_hash", "at")).alias("first"), F.count("*").alias("n"), F.min("simhash").alias("simhash")
         )
     )
-    members = classes.select("node", F.explode(_block_pairs()).alias("bucket"))
+    members = classes.select("node", F.col("n").alias("copies"), F.explode(_block_pairs()).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = ws.save(members.join(shared, "bucket"))
     wanted = members.select("node").distinct().join(classes.select("node", "first", "simhash"), "node")

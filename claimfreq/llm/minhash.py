@@ -37,14 +37,14 @@ _PROBES = np.array([_SEEDS.permutation(REGISTERS) for _ in range(REGISTERS)])
 _BAND_SEEDS = mix(np.arange(1, REGISTERS // BAND + 1, dtype=np.uint64))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, slack: float = 0.2) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, slack: float = 0.1) -> DataFrame:
     """One row per row of `docs` (columns doc_id and text are used): doc_id,
     n_shingles, component_id (smallest doc_id reachable through links), kept,
     text_hash and group (a name of the component; null without words).
 
     Two documents are linked when 100 * shared >= percent * all of their
     distinct shingles. `slack` is how far below that the estimate may lie before
-    a candidate is dropped: 0.2 is almost eight standard errors.
+    a candidate is dropped: 0.1 is four standard errors.
     """
     ws = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -58,9 +58,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, slack:
     classes = ws.save(
         rows.where("n_shingles > 0")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.max("registers").alias("registers"))
+        .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.max("registers").alias("registers"), F.count("*").alias("copies"))
     )
-    members = classes.select("node", "registers").mapInArrow(_bands, "bucket long, node long")
+    members = classes.select("node", "registers", "copies").mapInArrow(_bands, "bucket long, node long, copies long")
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = ws.save(members.join(shared, "bucket"))
     wanted = members.select("node").distinct().join(classes.select("node", "doc_id"), "node")
@@ -167,8 +167,8 @@ def _bands(batches) -> Iterator[pa.RecordBatch]:
         keys = np.broadcast_to(_BAND_SEEDS, bands.shape[:2])
         for j in range(BAND):
             keys = mix(keys ^ bands[:, :, j])
-        nodes = np.repeat(batch["node"].to_numpy(), keys.shape[1])
-        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(nodes)], ["bucket", "node"])
+        nodes, copies = (pa.array(np.repeat(batch[c].to_numpy(), keys.shape[1])) for c in ("node", "copies"))
+        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), nodes, copies], ["bucket", "node", "copies"])
 
 
 def chance_agreement(n: np.ndarray, m: np.ndarray) -> np.ndarray:
