@@ -109,7 +109,7 @@ def poisson_deviance(preds: DataFrame, models: tuple[str, ...] = MODELS, partiti
 
 def weighted_rate(preds: DataFrame, models: tuple[str, ...] = MODELS) -> DataFrame:
     """Observed Y/E and each model's exposure-weighted predicted rate; 0.0 when
-    the exposure sum is <= 0."""
+    the exposure sum is <= 0 or a model has no scores."""
     base = preds.filter(F.col("exposure").isNotNull() & F.col("claim_count").isNotNull())
     observed = base.agg(
         F.lit("observed").alias("model"),
@@ -121,6 +121,7 @@ def weighted_rate(preds: DataFrame, models: tuple[str, ...] = MODELS) -> DataFra
         .otherwise(F.lit(0.0))
         .alias("rate")
     )
+    predicted = _model_frame(preds.sparkSession, models).join(predicted, "model", "left").withColumn("rate", F.coalesce("rate", F.lit(0.0)))
     ordered = observed.unionByName(predicted)
     order = F.array(*[F.lit(m) for m in ("observed", *models)])
     return ordered.orderBy(F.array_position(order, F.col("model")))
@@ -455,7 +456,7 @@ def split_summary(preds: DataFrame, models: tuple[str, ...] = MODELS) -> DataFra
         "n",
         "exposure_sum",
         "observed_rate",
-        *[F.col(f"{m}_pred_rate").alias(f"pred_rate_{m}") for m in models],
+        *[F.coalesce(F.col(f"{m}_pred_rate"), F.lit(0.0)).alias(f"pred_rate_{m}") for m in models],
         *[F.col(f"{m}_poisson_dev").alias(f"poisson_dev_{m}") for m in models],
         *[F.col(f"{m}_gini").alias(f"gini_{m}") for m in models],
     )

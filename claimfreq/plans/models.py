@@ -13,6 +13,7 @@ import math
 import os
 from dataclasses import asdict
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,7 +147,7 @@ def alpha_search(train: DataFrame, valid: DataFrame, design: encode.GlmDesign, a
             if dev is None or math.isnan(dev):
                 raise ValueError("no validation deviance")
             out.append((a, dev, fit))
-        except Exception:
+        except (ArithmeticError, ValueError, np.linalg.LinAlgError):
             out.append((a, None, None))
     rows.unpersist()
     ok = [i for i, (_, d, _) in enumerate(out) if d is not None]
@@ -261,13 +262,14 @@ def poisson_gbm(port: DataFrame, params: boosting.TreeParams, train_flag=None):
     return model, enc, levels
 
 
-# Fitted models are deterministic functions of the input folder and settings,
-# so within one Spark application a fit is reused by every job that needs it.
+# Fitted models are deterministic functions of the input tables and settings, so
+# within one Spark application a fit is reused until a file of the tables changes.
 _FITS: dict[tuple, object] = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, what: str, make):
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), what)
+    version = tables.table_version(spark, data_dir, ["policies", "claims"])
+    key = (spark.sparkContext.applicationId, data_dir, version, what)
     if key not in _FITS:
         _FITS[key] = make()
     return _FITS[key]
@@ -566,8 +568,8 @@ def load_models(spark, folder: str):
     pois = {r["position"]: r["coef"] for r in spark.read.parquet(os.path.join(folder, "glm_poisson")).collect()}
     nb = None
     try:
-        nb = {r["position"]: r["coef"] for r in spark.read.parquet(os.path.join(folder, "glm_negbin")).collect()}
-    except Exception:
+        nb = {r["position"]: r["coef"] for r in tables.read_table(spark, os.path.join(folder, "glm_negbin")).collect()}
+    except FileNotFoundError:
         nb = None
     gbm = None
     if "gbm_params" in meta:

@@ -11,6 +11,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POLICY_VALUE_FIELDS = [
@@ -170,6 +171,14 @@ def sink_csv(df: DataFrame, path: str, header: bool = True) -> str:
     return path
 
 
+def table_version(spark: SparkSession, data_dir: str, names: list[str]) -> int:
+    """A number that changes when a file of these tables is added, removed or
+    rewritten. Only the files' names, sizes and times are read."""
+    paths = [table_path(data_dir, name) for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.agg(F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))).first()[0]
+
+
 _LOCAL_DIRS: dict[int, str] = {}
 
 
@@ -203,5 +212,5 @@ def work_dir(spark: SparkSession, name: str, data_dir: str | None = None) -> str
     if data_dir is not None:
         import hashlib
 
-        name = f"{name}-{hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]}"
+        name = f"{name}-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
     return os.path.join(checkpoint_dir(spark), "claimfreq", name)

@@ -4,8 +4,8 @@ A stateful streaming aggregation emits, per micro-batch, the current value of
 every key the batch touched (update output mode). `foreachBatch` writes those
 rows to `<sink>/batch_id=<n>` with overwrite, so a batch that is replayed after
 a restart rewrites the same folder: no change is lost or applied twice. The
-current table is the newest row per key across batches (merge on read); a
-compaction folds the log into a snapshot so reads stay cheap.
+current table is the newest row per key across batches (merge on read), so a
+read scans the whole log.
 
 This keeps each micro-batch's write proportional to the keys it touched, not
 to the table, which is what makes per-batch upserts affordable at scale
@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimfreq.sources.tables import read_table
+
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming Parquet reader for a folder of files, or for one local file
@@ -57,8 +58,8 @@ def read_latest(spark: SparkSession, sink: str, key: str, columns: list[str]) ->
     """Newest row per key across all batch folders (the log's current state),
     or None when no batch has been written yet."""
     try:
-        log = spark.read.parquet(sink)
-    except AnalysisException:
+        log = read_table(spark, sink)
+    except FileNotFoundError:
         return None  # no batch written yet
     newest = log.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch_id")).alias("_v"))
     return newest.select(key, "_v.*")
