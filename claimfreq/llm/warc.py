@@ -19,6 +19,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -107,8 +108,9 @@ def read_archives(spark: SparkSession, archives: DataFrame, range_bytes: int = R
             for file, start in zip(batch["file"].to_pylist(), batch["start"].to_pylist(), strict=True):
                 store, path = fs.FileSystem.from_uri(file)
                 with store.open_input_file(path) as source:
-                    for data in records(source, start, start + range_bytes):
-                        yield pa.RecordBatch.from_pylist([parse(data)], schema=_PARSED)
+                    found = map(parse, records(source, start, start + range_bytes))
+                    while rows := list(islice(found, 32)):
+                        yield pa.RecordBatch.from_pylist(rows, schema=_PARSED)
 
     return ranges.repartition(tasks, "file", "start").mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, digest string, payload binary, payload_bytes long"
