@@ -34,20 +34,23 @@ def lines(text: Column) -> Column:
 
 
 def normal_form(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{N}", "0"), r"[^\p{L}0]+", " "))
-
-
-def simhash(words: str) -> Column:
-    """Bit k is set if it is set in the hashes of more than half of the words. The
-    64 counts are kept in 16 numbers of four 16-bit lanes."""
-    zero = ", ".join(f"0L as s{k}" for k in range(16))
-    add = ", ".join(f"a.s{k} + (shiftrightunsigned(h, {k}) & {_LANES}L) as s{k}" for k in range(16))
-    bits = " | ".join(
-        f"shiftleft(cast((shiftrightunsigned(a.s{k}, {16 * lane}) & 65535) * 2 > size({words}) as long), {16 * lane + k})"
+    spaced = F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")
+    return F.trim(F.translate(spaced, "123456789", "0" * 9))
+
+
+def simhashes(lines_of_words: DataFrame, key: list[str]) -> DataFrame:
+    """simhash of each line: bit k is set if it is set in the hashes of more than half
+    of its words. `lines_of_words` has the columns `key`, which name a line, and words.
+    The 64 counts are kept in 16 sums of four 16-bit lanes, so a line may have up to
+    65,535 words."""
+    hashes = lines_of_words.select(*key, F.explode("words").alias("word")).select(*key, F.xxhash64("word").alias("h"))
+    sums = [F.expr(f"sum(shiftrightunsigned(h, {k}) & {_LANES}L)").alias(f"s{k}") for k in range(16)]
+    bits = [
+        f"shiftleft(cast((shiftrightunsigned(s{k}, {16 * lane}) & 65535) * 2 > n_words as long), {16 * lane + k})"
         for k in range(16)
         for lane in range(4)
-    )
-    return F.expr(f"aggregate(transform({words}, w -> xxhash64(w)), struct({zero}), (a, h) -> struct({add}), a -> {bits})")
+    ]
+    return hashes.groupBy(*key).agg(F.count("*").alias("n_words"), *sums).select(*key, F.expr(" | ".join(bits)).alias("simhash"))
 
 
 def _block_pairs() -> Column:
@@ -71,13 +74,15 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9)
 def _deduplicated(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
     ws = Workspace(docs.sparkSession, "line-dedup")
     key = [F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash")]
-    every = (
-        docs.select(*key, F.posexplode(lines(F.col("text"))).alias("at", "line"))
-        .select("id", "text_hash", "at", normal_form(F.col("line")).alias("line"))
+    every = docs.select(*key, F.posexplode(lines(F.col("text"))).alias("at", "line"))
+    worded = (
+        docs.select(F.monotonically_increasing_id().alias("row"), *key, "text")
+        .select("row", "id", "text_hash", F.posexplode(F.transform(lines(F.col("text")), normal_form)).alias("at", "line"))
         .withColumn("words", F.split("line", " "))
         .where(F.size("words") >= min_words)
+        .select("row", "id", "text_hash", "at", F.xxhash64("line").alias("node"), "words")
     )
-    seen = ws.save(every.select("id", "text_hash", "at", F.xxhash64("line").alias("node"), simhash("words").alias("simhash")))
+    seen = ws.save(simhashes(worded, ["row", "id", "text_hash", "at", "node"]).drop("row"))
     classes = ws.save(
         seen.groupBy("node").agg(
             F.min(F.struct("id", "text_hash", "at")).alias("first"), F.count("*").alias("n"), F.min("simhash").alias("simhash")
@@ -86,24 +91,25 @@ def _deduplicated(docs: DataFrame, min_words: int, similarity: float) -> DataFra
     members = classes.select("node", F.col("n").alias("copies"), F.explode(_block_pairs()).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = ws.save(members.join(shared, "bucket"))
-    wanted = members.select("node").distinct().join(classes.select("node", "first", "simhash"), "node")
+    wanted = members.select("node").distinct().join(classes.select("node", "first"), "node")
     texts = ws.save(
-        every.select("id", "text_hash", "at", "line")
-        .join(
-            wanted.select("node", "simhash", F.col("first.id").alias("i"), F.col("first.text_hash").alias("t"), F.col("first.at").alias("p")),
+        every.join(
+            wanted.select("node", F.col("first.id").alias("i"), F.col("first.text_hash").alias("t"), F.col("first.at").alias("p")),
             F.expr("id <=> i and text_hash = t and at = p"),
         )
-        .select("node", "simhash", "line")
+        .select("node", normal_form(F.col("line")).alias("line"))
         .dropDuplicates(["node"])
     )
 
     def confirm(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(texts.selectExpr(f"node as {side}", f"simhash as {side}_simhash", f"line as {side}_line"), side)
+            pairs = pairs.join(classes.selectExpr(f"node as {side}", f"simhash as {side}_simhash"), side)
+        near = pairs.where("bit_count(a_simhash ^ b_simhash) <= 2").select("a", "b")
+        for side in ("a", "b"):
+            near = near.join(texts.selectExpr(f"node as {side}", f"line as {side}_line"), side)
         longest = "greatest(length(a_line), length(b_line))"
         return (
-            pairs.where("bit_count(a_simhash ^ b_simhash) <= 2")
-            .withColumn("most", F.expr(f"cast(floor({longest} * {1 - similarity:.6f}) as int)"))
+            near.withColumn("most", F.expr(f"cast(floor({longest} * {1 - similarity:.6f}) as int)"))
             .where("abs(length(a_line) - length(b_line)) <= most and levenshtein(a_line, b_line, most) >= 0")
             .select("a", "b")
         )
@@ -118,15 +124,16 @@ def _deduplicated(docs: DataFrame, min_words: int, similarity: float) -> DataFra
         .groupBy(F.col("id").alias("i"), F.col("text_hash").alias("t"))
         .agg(F.collect_set("at").alias("removed"))
     )
-    rebuilt = (
-        docs.select(F.struct(*docs.columns).alias("doc"), *key)
-        .join(removed, F.expr("id <=> i and text_hash = t"), "left")
-        .withColumn("lines", lines(F.col("doc.text")))
-    )
-    left = "array_except(sequence(0, size(lines) - 1), removed)"
+    rebuilt = docs.select(F.struct(*docs.columns).alias("doc"), *key).join(removed, F.expr("id <=> i and text_hash = t"), "left")
+
+    def without_removed(line: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(line) - 1), F.col("removed"))
+        return F.array_join(F.transform(left, lambda i: line[i]), "")
+
+    new_text = F.transform(F.array(lines(F.col("doc.text"))), without_removed)[0]
     return rebuilt.select(
         "doc",
-        F.expr(f"if(removed is null, doc.text, array_join(transform({left}, i -> lines[i]), ''))").alias("new_text"),
-        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
+        F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(new_text).alias("new_text"),
+        F.coalesce(F.regexp_count("doc.text", F.lit(_LINES)), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
     )

@@ -142,8 +142,8 @@ def test_repeated_lines(spark):
 def test_simhash_finds_a_changed_long_line(spark):
     words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(400)]
     docs = [" ".join(words), " ".join([*words[:-1], "changed"])]
-    rows = frame(spark, docs).select(line_dedup.normal_form(F.col("text")).alias("line")).withColumn("w", F.split("line", " "))
-    one, two = (r[0] & (2**64 - 1) for r in rows.select(line_dedup.simhash("w")).collect())
+    rows = frame(spark, docs).select("doc_id", F.split(line_dedup.normal_form(F.col("text")), " ").alias("words"))
+    one, two = (r.simhash & (2**64 - 1) for r in line_dedup.simhashes(rows, ["doc_id"]).collect())
     lines = [r.text for r in line_dedup.without_repeated_lines(frame(spark, docs)).collect()]
     assert ("" in lines) == ((one ^ two).bit_count() <= 2)
 
