@@ -49,8 +49,9 @@ def scores(docs: DataFrame) -> DataFrame:
     pairs = rows.select("row", "text").mapInArrow(_pairs, "row long, pair long, before long, word long, n long")
     counts = ws.save(pairs.groupBy("pair", "before", "word").agg(F.sum("n").alias("count")))
     total = F.lit(counts.agg(F.sum("count")).first()[0] or 1)
-    first = counts.groupBy("before").agg(F.sum("count").alias("before_count"))
-    second = counts.groupBy("word").agg(F.sum("count").alias("word_count"))
+    # Written first, so that Spark knows the size of these word tables when it plans their joins.
+    first = ws.save(counts.groupBy("before").agg(F.sum("count").alias("before_count")))
+    second = ws.save(counts.groupBy("word").agg(F.sum("count").alias("word_count")))
     model = (
         counts.join(first, "before").join(second, "word")
         .select("pair", "count", "before_count", (F.log(F.lit(BACKOFF) * F.col("word_count") / total)).alias("backoff"))
