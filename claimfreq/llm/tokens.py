@@ -8,7 +8,6 @@ ids are those of the whole text.
 
 from __future__ import annotations
 
-import functools
 import os
 from array import array
 
@@ -56,10 +55,20 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.cache: dict[int, bytes] = {}
 
+    @classmethod
+    def shared(cls, definition: str) -> Encoder:
+        """One encoder for each Python worker, so its cache lasts over tasks. It is kept
+        on the class, which a worker keeps also where the package came with the task."""
+        kept = getattr(cls, "kept", None)
+        if kept is None or kept.definition != definition:
+            kept = cls.kept = cls(definition)
+        return kept
+
     def encode(self, text: str | None, end: int) -> bytes:
         """Ids of `text` and then `end`, as little-endian unsigned 32-bit integers."""
         return self.encode_all(pa.array([text], pa.string()), end)[0]
@@ -101,9 +110,3 @@ class Encoder:
             found = self.tokenizer.encode_batch_fast([x[1] for x in mixed], add_special_tokens=False)
             cache.update((key, np.array(x.ids, "<u4").tobytes()) for (key, _), x in zip(mixed, found, strict=True))
         return [cache[key] for key in keys]
-
-
-@functools.lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
-    """One encoder for each Python worker, so its cache lasts over tasks."""
-    return Encoder(definition)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimfreq.llm.files import read_file, write_file
-from claimfreq.llm.tokens import encoder
+from claimfreq.llm.tokens import Encoder
 from claimfreq.llm.workspace import Workspace
 
 #: A shard is closed when it has so many tokens; one longer document is a shard of its own.
@@ -134,7 +134,7 @@ def write_corpus(docs: DataFrame, tokenizer: str, end: int = 0) -> DataFrame:
         part, number = TaskContext.get().partitionId(), 0
         ids, lengths, tokens, size = [], [], [], 0
         parts = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
-        rows = (row for x in parts for row in zip(x["doc_id"], encoder(tokenizer).encode_all(x["text"], end), strict=True))
+        rows = (row for x in parts for row in zip(x["doc_id"], Encoder.shared(tokenizer).encode_all(x["text"], end), strict=True))
         done = False
         while not done:
             row = next(rows, None)
