@@ -22,18 +22,24 @@ CATEGORIES = ["vehicle_brand", "fuel", "area", "region"]
 TREE_NUMERIC = ["driver_age", "vehicle_age", "vehicle_power", "bonus_malus", "density"]
 
 
-def learn_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+#: More levels than this over all columns are not categories, and no model of their width fits.
+MOST_LEVELS = 10_000
+
+
+def learn_levels(df: DataFrame, columns: list[str], most: int = MOST_LEVELS) -> dict[str, list[str]]:
     """Distinct non-null values per column, sorted by code point (one job).
 
     The result is the encoding's vocabulary and must be small; it is what a
-    model's width is made of.
+    model's width is made of. More than `most` values raise a ValueError.
     """
     if not columns:
         return {}
     stacked = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).cast("string").alias("v")) for c in columns])).alias("_fv")
     ).select("_fv.*")
-    rows = stacked.filter(F.col("v").isNotNull()).distinct().collect()
+    rows = stacked.filter(F.col("v").isNotNull()).distinct().limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"{', '.join(columns)}: more than {most} distinct values, too many to encode as categories")
     out: dict[str, list[str]] = {c: [] for c in columns}
     for r in rows:
         out[r["f"]].append(r["v"])

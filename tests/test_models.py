@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 
 import numpy as np
@@ -54,6 +55,26 @@ def test_boosting_is_reproducible_across_partitionings(portfolio):
     assert np.allclose([v for t in a.trees for v in t.value], [v for t in b.trees for v in t.value])
 
 
+def test_boosting_leaves_no_checkpoints(spark, portfolio):
+    def written() -> set[str]:
+        folder = spark.sparkContext.getCheckpointDir()
+        return set(glob.glob(folder.removeprefix("file:") + "/**/rdd-*", recursive=True)) if folder else set()
+
+    before = written()
+    params = boosting.TreeParams(n_trees=5, learning_rate=0.1, num_leaves=4, min_data_in_leaf=100, checkpoint_every=2)
+    model, _, _ = models.poisson_gbm(portfolio, params)
+    assert len(model.trees) == 5
+    assert spark.sparkContext.getCheckpointDir()
+    assert written() == before
+
+
+def test_too_many_levels_are_refused(spark):
+    rows = spark.range(30).select(F.col("id").cast("string").alias("plate"))
+    assert len(encode.learn_levels(rows, ["plate"], most=30)["plate"]) == 30
+    with pytest.raises(ValueError, match="plate"):
+        encode.learn_levels(rows, ["plate"], most=29)
+
+
 def test_model_store_round_trip_scores_identically(spark, portfolio, tmp_path):
     design = encode.learn_glm_design(portfolio)
     rows = models.poisson_rows(portfolio, design)
