@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimfreq.operators import evaluate as ev
-from claimfreq.operators import split
+from claimfreq.operators import prepare, split
 from claimfreq.plans.portfolio import uncapped
 from claimfreq.sources import tables
 
-FEATURES = ["driver_age", "vehicle_age", "vehicle_power", "bonus_malus", "density", "vehicle_brand", "fuel", "area", "region"]
+NUMERIC_FEATURES = ["driver_age", "vehicle_age", "vehicle_power", "bonus_malus", "density"]
+CATEGORICAL_FEATURES = ["vehicle_brand", "fuel", "area", "region"]
+FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 
 
 def scored_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,12 +170,15 @@ def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every evaluation table of the test split under one folder and
-    return the model comparison. The test rows are written once and every
-    table is computed from that copy."""
+    return the model comparison: metrics, curves, calibration, a one-way table of
+    each rating factor, and the portfolio's outliers. The test rows and their
+    factors are written once and every table is computed from that copy."""
     out = out_dir or tables.work_dir(spark, "evaluation", data_dir)
     test_path = tables.sink_parquet(test_rows(spark, data_dir), os.path.join(out, "_test_rows"))
     test = spark.read.parquet(test_path)
-    feats = ev.attach_features(test, uncapped(spark, data_dir), FEATURES)
+    port = uncapped(spark, data_dir)
+    feats_path = tables.sink_parquet(ev.attach_features(test, port, FEATURES), os.path.join(out, "_test_features"))
+    feats = spark.read.parquet(feats_path)
     jobs = {
         "poisson_deviance": ev.poisson_deviance(test),
         "weighted_rate": ev.weighted_rate(test),
@@ -184,8 +189,9 @@ def evaluation_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
         "decile_calibration": ev.decile_calibration(test),
         "calibration_spectrum": ev.calibration_spectrum(test),
         "rate_density": ev.rate_density(test),
-        "one_way_region": ev.one_way_categorical(feats, "region", 15),
-        "one_way_driver_age": ev.one_way_numeric(feats, "driver_age", 10),
+        **{f"one_way_{c}": ev.one_way_categorical(feats, c, 15) for c in CATEGORICAL_FEATURES},
+        **{f"one_way_{c}": ev.one_way_numeric(feats, c, 10) for c in NUMERIC_FEATURES},
+        "outlier_rows": prepare.outlier_rows(port),
         "split_summary": ev.split_summary(ev.select_split(scored_book(spark, data_dir), None)),
     }
     for name, df in jobs.items():

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from claimfreq.plans import models, portfolio
+from claimfreq.plans import evaluation, models, portfolio
 from claimfreq.sources import tables
 
 
@@ -47,3 +47,17 @@ def test_split_portfolio_covers_every_row(spark, odd):
     counts = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
     assert set(counts) == {"train", "valid", "test"}
     assert sum(counts.values()) == portfolio.capped(spark, odd).filter(F.col("exposure") > 0).count()
+
+
+def test_evaluation_writes_a_one_way_table_of_each_factor(spark, odd, tmp_path):
+    comparison = evaluation.evaluation_tables(spark, odd, out_dir=str(tmp_path))
+    assert comparison.count() > 0
+    written = {p.name for p in tmp_path.iterdir()}
+    assert {f"one_way_{c}" for c in evaluation.FEATURES} | {"outlier_rows", "gini", "split_summary"} <= written
+
+    def rows(df):
+        return sorted(repr([round(v, 9) if isinstance(v, float) else v for v in r]) for r in df.collect())
+
+    assert rows(spark.read.parquet(str(tmp_path / "one_way_region"))) == rows(evaluation.one_way_categorical(spark, odd))
+    assert rows(spark.read.parquet(str(tmp_path / "one_way_driver_age"))) == rows(evaluation.one_way_numeric(spark, odd))
+    assert rows(spark.read.parquet(str(tmp_path / "outlier_rows"))) == rows(portfolio.outlier_rows(spark, odd))
