@@ -38,26 +38,27 @@ def _pairs(batches) -> Iterator[pa.RecordBatch]:
             for doc, a, b in zip(batch["row"].to_pylist(), begins[:-1], begins[1:], strict=True):
                 if b > a:
                     keys, first, n = np.unique(pair[a:b], return_index=True, return_counts=True)
-                    columns = [np.full(len(keys), doc), keys.view(np.int64), before[a:b][first].view(np.int64), words[a:b][first].view(np.int64), n]
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["row", "pair", "before", "word", "n"])
+                    columns = [np.full(len(keys), doc), before[a:b][first].view(np.int64), words[a:b][first].view(np.int64), n]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["row", "before", "word", "n"])
 
 
 def scores(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, log_score (sum over its words) and mean_log_score of each row."""
     ws = Workspace(docs.sparkSession, "lm-score")
     rows = ws.save(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")))
-    pairs = rows.select("row", "text").mapInArrow(_pairs, "row long, pair long, before long, word long, n long")
-    counts = ws.save(pairs.groupBy("pair", "before", "word").agg(F.sum("n").alias("count")))
+    pairs = rows.select("row", "text").mapInArrow(_pairs, "row long, before long, word long, n long")
+    counts = ws.save(pairs.groupBy("before", "word").agg(F.sum("n").alias("count")))
     total = F.lit(counts.agg(F.sum("count")).first()[0] or 1)
     first = counts.groupBy("before").agg(F.sum("count").alias("before_count"))
     second = counts.groupBy("word").agg(F.sum("count").alias("word_count"))
+    pair = F.xxhash64("before", "word").alias("pair")
     model = (
-        counts.join(first, "before").join(second, "word")
+        counts.join(first, "before").select(pair, "word", "count", "before_count").join(second, "word")
         .select("pair", "count", "before_count", (F.log(F.lit(BACKOFF) * F.col("word_count") / total)).alias("backoff"))
     )
     log_score = F.when(F.col("count") > F.col("n"), F.log((F.col("count") - F.col("n")) / F.col("before_count"))).otherwise(F.col("backoff"))
     summed = (
-        pairs.select("row", "pair", "n").join(model, "pair").groupBy("row")
+        pairs.select("row", pair, "n").join(model, "pair").groupBy("row")
         .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * log_score).alias("log_score"))
     )
     return rows.select("row", "doc_id").join(summed, "row", "left").select(
