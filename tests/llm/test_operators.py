@@ -139,13 +139,34 @@ def test_repeated_lines(spark):
     assert got == {0: docs[0], 1: "another line that nobody else has at all\nshort one\n", 2: "", 3: None, 4: "", 5: docs[5]}
 
 
-def test_simhash_finds_a_changed_long_line(spark):
+def test_a_changed_long_line_is_found(spark):
     words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(400)]
     docs = [" ".join(words), " ".join([*words[:-1], "changed"])]
-    rows = frame(spark, docs).select("doc_id", F.split(line_dedup.normal_form(F.col("text")), " ").alias("words"))
-    one, two = (r.simhash & (2**64 - 1) for r in line_dedup.simhashes(rows, ["doc_id"]).collect())
-    lines = [r.text for r in line_dedup.without_repeated_lines(frame(spark, docs)).collect()]
-    assert ("" in lines) == ((one ^ two).bit_count() <= 2)
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(frame(spark, docs)).collect()} == {0: docs[0], 1: ""}
+
+
+def edits(a, b):
+    row = np.arange(len(b) + 1)
+    letters, steps = np.array(list(b)), np.arange(len(b) + 1)
+    for i, letter in enumerate(a, 1):
+        best = np.minimum(row[1:] + 1, row[:-1] + (letters != letter))
+        row = np.minimum.accumulate(np.concatenate(([i], best)) - steps) + steps
+    return row[-1]
+
+
+def test_lines_with_one_changed_word(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefghijklmnopqrst", k=rng.randrange(2, 10))) for _ in range(500)]
+    docs = []
+    for n in range(10, 51):
+        line = rng.choices(words, k=n)
+        at = rng.randrange(n)
+        docs += [" ".join(line), " ".join([*line[:at], rng.choice(words), *line[at + 1 :]])]
+    near = {(i, j) for i in range(len(docs)) for j in range(i) if 10 * edits(docs[i], docs[j]) <= max(len(docs[i]), len(docs[j]))}
+    parts = components(len(docs), lambda i, j: (i, j) in near, range(len(docs)))
+    assert len(near) > 35
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(frame(spark, docs)).collect()}
+    assert got == {i: docs[i] if i == part else "" for i, part in enumerate(parts)}
 
 
 def test_contamination(spark, texts):
