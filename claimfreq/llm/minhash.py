@@ -30,6 +30,8 @@ from claimfreq.llm.workspace import Workspace
 REGISTERS = 252
 BAND = 6  # at a similarity of 0.8, one pair in 300,000 shares none of the 42 bands
 MANTISSA_BITS = 10
+#: Sets with fewer shingles are too small for an estimate.
+SMALL = 32
 VALUE_BITS = 56  # of a 64-bit hash, the upper eight choose the register
 _SEEDS = np.random.default_rng(11)
 #: For each register, the order in which it looks for a filled one if it is empty.
@@ -37,14 +39,15 @@ _PROBES = np.array([_SEEDS.permutation(REGISTERS) for _ in range(REGISTERS)])
 _BAND_SEEDS = mix(np.arange(1, REGISTERS // BAND + 1, dtype=np.uint64))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, slack: float = 0.1) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, slack: float = 0.2) -> DataFrame:
     """One row per row of `docs` (columns doc_id and text are used): doc_id,
     n_shingles, component_id (smallest doc_id reachable through links), kept,
     text_hash and group (a name of the component; null without words).
 
     Two documents are linked when 100 * shared >= percent * all of their
     distinct shingles. `slack` is how far below that the estimate may lie before
-    a candidate is dropped: 0.1 is four standard errors.
+    a candidate is dropped: 0.2 is almost eight standard errors. Sets of fewer than
+    SMALL shingles are compared without an estimate, as one shingle weighs much there.
     """
     ws = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -185,8 +188,9 @@ def chance_agreement(n: np.ndarray, m: np.ndarray) -> np.ndarray:
 def _likely(batches, least: float) -> Iterator[pa.RecordBatch]:
     for batch in _parts(batches, 4096):
         same = (_registers(batch["a_registers"]) == _registers(batch["b_registers"])).mean(1)
-        chance = chance_agreement(batch["a_n"].to_numpy().astype(float), batch["b_n"].to_numpy().astype(float))
-        keep = pa.array((same - chance) / (1 - chance) >= least)
+        n, m = (batch[c].to_numpy().astype(float) for c in ("a_n", "b_n"))
+        chance = chance_agreement(n, m)
+        keep = pa.array(((same - chance) / (1 - chance) >= least) | (np.minimum(n, m) < SMALL))
         yield batch.select(["a", "b"]).filter(keep)
 
 

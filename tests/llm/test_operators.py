@@ -84,6 +84,12 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in got} == {0} and len(got) == 300
 
 
+def test_short_near_copies_are_all_linked(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(n)) for i in range(3000) for n in (5, 4)]
+    got = minhash.near_duplicates(frame(spark, texts), 1).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id - r.doc_id % 2] == []
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (5, 5)], "a long, b long")
     got = dict(map(tuple, connected_components(Workspace(spark, "chain"), links).collect()))
