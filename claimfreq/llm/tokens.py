@@ -3,12 +3,14 @@
 A byte-level BPE tokenizer never merges across a single space or line break
 between two other characters, nor from a letter or digit to a sign after it. So
 texts are cut there, in numpy; pieces repeat, most come from the cache, and the
-ids are those of the whole text.
+ids are those of the whole text. Tokens added to the vocabulary, such as an end
+marker, are pieces of their own wherever a text contains them.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 
 import numpy as np
@@ -57,7 +59,9 @@ class Encoder:
 
         self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        added = {x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()}
+        self.added = added
+        self.find_added = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True)))).finditer if added else None
         self.cache: dict[int, bytes] = {}
 
     @classmethod
@@ -79,7 +83,7 @@ class Encoder:
         last = end.to_bytes(4, "little")
         if not len(data):
             return [last] * len(texts)
-        starts = cuts(data, edges)
+        starts = self._starts(data, edges)
         ends = np.append(starts[1:], len(data))
         keys, first, which = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
         pool = self._pieces(data, keys.tolist(), starts[first], ends[first])
@@ -90,6 +94,19 @@ class Encoder:
         bounds = before[np.searchsorted(starts, edges)]
         return [ids[a:b].tobytes() + last for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
+    def _starts(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Where pieces begin, with each added token as one piece."""
+        if not self.find_added:
+            return cuts(data, edges)
+        raw, bounds = data.tobytes(), edges.tolist()
+        spans = [x.span() for a, b in zip(bounds[:-1], bounds[1:], strict=True) for x in self.find_added(raw, a, b)]
+        if not spans:
+            return cuts(data, edges)
+        begin, end = np.array(spans).T
+        starts = cuts(data, np.unique(np.concatenate((edges, begin, end))))
+        token = np.searchsorted(begin, starts) - 1  # the last one that begins before
+        return starts[(token < 0) | (starts >= end[token])]
+
     def _pieces(self, data: np.ndarray, keys: list[int], starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """Ids of the distinct pieces with these hashes."""
         cache, raw, tokenize = self.cache, data.tobytes(), self.tokenizer.model.tokenize
@@ -99,7 +116,7 @@ class Encoder:
         for i in [i for i, key in enumerate(keys) if key not in cache]:
             piece = raw[starts[i] : ends[i]]
             word = piece[1:] if piece[0] == 32 else piece
-            if word.isalpha() or word and word.decode().isalpha():  # one unit to the tokenizer
+            if piece not in self.added and (word.isalpha() or word and word.decode().isalpha()):  # one unit to the tokenizer
                 symbols = piece.decode("latin-1").translate(_AS_LETTERS) if not word.isascii() else word.decode()
                 if word.isascii() and word is not piece:
                     symbols = SPACE_LETTER + symbols

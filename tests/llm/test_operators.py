@@ -6,14 +6,17 @@ from __future__ import annotations
 
 import hashlib
 import io
+import os
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from claimfreq.llm import decontaminate, importance, line_dedup, lm_score, minhash, packing, toxicity, vector_dedup, warc, wavelet
 from claimfreq.llm.components import connected_components
@@ -98,10 +101,12 @@ def test_components_of_a_long_chain(spark):
 
 def test_encoder_agrees_with_the_whole_text(texts):
     fast, end = Encoder(read_tokenizer()), (7).to_bytes(4, "little")
-    odd = ["a  b", " a", "a ", "\n\nx\n", "it's  o k", "a\0b c", "<|endoftext|> x", "tab\t tab", "a \n b", "日本 語", "𝒳 y\r\n z"]
-    for text in [*texts, *odd]:
-        ids = fast.tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert fast.encode(text, 7) == np.array(ids, "<u4").tobytes() + end
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    odd = ["a  b", " a", "a ", "\n\nx\n", "it's  o k", "a\0b c", "<|endoftext|> x", "tab\t tab", "a \n b", "日本 語", "𝒳 y\r\n z"]
+    odd += ["end<|endoftext|>new", "a  <|endoftext|>  b <|endoftext|><|endoftext|>'s", "x <|endof", "text|> y", "<|endoftext|>"]
+    want = [np.array(plain.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() + end for text in [*texts, *odd]]
+    assert [fast.encode(text, 7) for text in [*texts, *odd]] == want
+    assert fast.encode_all(pa.array([*texts, *odd]), 7) == want
 
 
 def test_packing_places_every_token_once(spark, texts):
