@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimfreq.llm import (
+    bpe,
     decontaminate,
+    fill_in_middle,
+    filter_audit,
     importance,
     line_dedup,
     lm_score,
@@ -97,3 +100,34 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable each document is from the word pairs of all others."""
     return lm_score.scores(read_table(spark, table_path(data_dir, "documents")))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged to learn filling in a missing middle, and restored."""
+    output = fill_in_middle.rearrange(read_table(spark, table_path(data_dir, "documents")), seed=1)
+    return output.select(
+        "doc.doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five cleaning filters removes in every order of them, by language."""
+    return filter_audit.audit(*(read_table(spark, table_path(data_dir, t)) for t in ("documents", "labels")))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids and the text decoded from them, in digests."""
+    docs, tokenizer = read_table(spark, table_path(data_dir, "documents")), read_tokenizer()
+    encoded = bpe.encode(docs, tokenizer, bpe.share_lexicon(docs, tokenizer))
+    return bpe.decode(encoded, tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -12,9 +12,11 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from claimfreq.llm.wordhash import run_hashes, text_bytes
 
@@ -36,6 +38,23 @@ def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return file.read()
 
 
+def list_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists and where each list begins. A null list has none."""
+    counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False), np.concatenate(([0], np.cumsum(counts)))
+
+
+def slices(batch: pa.RecordBatch, column: str = "text", most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """`batch` in parts whose texts (or lists) have at most so many bytes (or values), or
+    of one row."""
+    values = batch[column]
+    edges, at = (list_values if pa.types.is_list(values.type) else text_bytes)(values)[1], 0
+    while at < len(batch):
+        to = max(at + 1, int(np.searchsorted(edges, edges[at] + most, "right")) - 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def cuts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Where pieces begin: at every text, at a space or line break between two other
     characters, and at a sign after a letter or digit."""
@@ -63,30 +82,31 @@ class Encoder:
         self.added = added
         self.find_added = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True)))).finditer if added else None
         self.cache: dict[int, bytes] = {}
+        self.bytes_of: list[bytes] | None = None
 
     @classmethod
     def shared(cls, definition: str) -> Encoder:
         """One encoder for each Python worker, so its cache lasts over tasks. It is kept
         on the class, which a worker keeps also where the package came with the task."""
-        kept = getattr(cls, "kept", None)
+        kept = cls.__dict__.get("kept")
         if kept is None or kept.definition != definition:
             kept = cls.kept = cls(definition)
         return kept
 
-    def encode(self, text: str | None, end: int) -> bytes:
-        """Ids of `text` and then `end`, as little-endian unsigned 32-bit integers."""
+    def encode(self, text: str | None, end: int | None = None) -> bytes:
+        """Ids of `text` and then `end`, if given, as little-endian unsigned 32-bit integers."""
         return self.encode_all(pa.array([text], pa.string()), end)[0]
 
-    def encode_all(self, texts: pa.Array, end: int) -> list[bytes]:
+    def encode_all(self, texts: pa.Array, end: int | None = None) -> list[bytes]:
         """`encode` for each text. A null text is an empty one."""
         data, edges = text_bytes(texts)
-        last = end.to_bytes(4, "little")
+        last = b"" if end is None else end.to_bytes(4, "little")
         if not len(data):
             return [last] * len(texts)
-        starts = self._starts(data, edges)
+        starts = self.piece_starts(data, edges)
         ends = np.append(starts[1:], len(data))
         keys, first, which = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        pool = self._pieces(data, keys.tolist(), starts[first], ends[first])
+        pool = self.piece_ids(data, keys.tolist(), starts[first], ends[first])
         sizes = np.fromiter(map(len, pool), np.int64, len(pool)) // 4
         places, counts = np.cumsum(sizes) - sizes, sizes[which]
         before = np.concatenate(([0], np.cumsum(counts)))
@@ -94,7 +114,16 @@ class Encoder:
         bounds = before[np.searchsorted(starts, edges)]
         return [ids[a:b].tobytes() + last for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
-    def _starts(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    def id_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for, by id, and none for the last entry."""
+        if self.bytes_of is None:
+            byte = {chr(letter): b for b, letter in _AS_LETTERS.items()} | {chr(b): b for b in _PRINTED}
+            words = {i: bytes(map(byte.get, word)) for word, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+            words |= {i: x.content.encode() for i, x in self.tokenizer.get_added_tokens_decoder().items()}
+            self.bytes_of = [words.get(i, b"") for i in range(max(words) + 2)]
+        return self.bytes_of
+
+    def piece_starts(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Where pieces begin, with each added token as one piece."""
         if not self.find_added:
             return cuts(data, edges)
@@ -107,7 +136,7 @@ class Encoder:
         token = np.searchsorted(begin, starts) - 1  # the last one that begins before
         return starts[(token < 0) | (starts >= end[token])]
 
-    def _pieces(self, data: np.ndarray, keys: list[int], starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    def piece_ids(self, data: np.ndarray, keys: list[int], starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """Ids of the distinct pieces with these hashes."""
         cache, raw, tokenize = self.cache, data.tobytes(), self.tokenizer.model.tokenize
         if len(cache) + len(keys) > CACHE_SIZE:
