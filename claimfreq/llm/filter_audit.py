@@ -22,16 +22,17 @@ WORD_BREAK = "[ \\t\\n\\x0B\\f\\r]+"
 #: Every prefix of filters against every mask. A level has the prefixes of its length and
 #: says which cells its last filter removes, which it would have removed but for the
 #: filters before it, and which are left.
-STEPS = """
+STEPS = f"""
 WITH RECURSIVE steps (prefix, step, applied, bit, mask, kept, removed, redundant) AS (
-    SELECT '', 0, 0, 0, mask, true, false, false FROM {cells}
+    SELECT '', 0, 0, 0, mask, true, false, false FROM {{cells}}
     UNION ALL
     SELECT
-        concat(prefix, letter), step + 1, applied | letters.bit, letters.bit, mask,
-        mask & (applied | letters.bit) = 0,
-        mask & letters.bit <> 0 AND mask & applied = 0,
-        mask & letters.bit <> 0 AND mask & applied <> 0
-    FROM steps JOIN {letters} letters ON applied & letters.bit = 0
+        concat(prefix, letter), step + 1, applied | more, more, mask,
+        mask & (applied | more) = 0,
+        mask & more <> 0 AND mask & applied = 0,
+        mask & more <> 0 AND mask & applied <> 0
+    FROM steps LATERAL VIEW inline(array({", ".join(f"struct('{x}', {1 << i})" for i, x in enumerate(FILTERS))})) letters AS letter, more
+    WHERE applied & more = 0
 )
 SELECT * FROM steps WHERE step > 0
 """
@@ -101,9 +102,10 @@ def audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
     by it and labelled so), and shapley: what its filter removes, summed over all
     orders. An empty table gives no rows."""
     spark = docs.sparkSession
-    counted = Workspace(spark, "filter-audit").save(cells(docs, labels))
-    letters = spark.createDataFrame([(x, 1 << i) for i, x in enumerate(FILTERS)], "letter string, bit int")
-    steps = spark.sql(STEPS, cells=counted.select("mask").distinct(), letters=letters)
+    ws = Workspace(spark, "filter-audit")
+    counted = ws.save(cells(docs, labels))
+    # at most 32 masks, so one small partition; each level would multiply their number
+    steps = ws.save(spark.sql(STEPS, cells=counted.select("mask").distinct().coalesce(1)))
 
     total = lambda of, when: F.sum(F.when(F.col(when), F.col(of)).otherwise(0))
     by_prefix = (
