@@ -30,13 +30,15 @@ def count_words(docs: DataFrame, tokenizer: str) -> DataFrame:
     """word (binary) and n: how often each piece of text that the tokenizer encodes by
     itself occurs in all documents."""
 
+    cutter = Encoder(tokenizer).cutter
+
     def count(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 data, edges = text_bytes(part["text"])
                 if not len(data):
                     continue
-                starts = Encoder.shared(tokenizer).piece_starts(data, edges)
+                starts = cutter.piece_starts(data, edges)
                 ends = np.append(starts[1:], len(data))
                 short = ends - starts <= LONGEST_WORD
                 starts, ends = starts[short], ends[short]
@@ -49,11 +51,13 @@ def count_words(docs: DataFrame, tokenizer: str) -> DataFrame:
     return words.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def share_lexicon(docs: DataFrame, tokenizer: str, most_words: int = 100_000) -> str:
-    """Compile the `most_words` most frequent words of `docs` and send the file to every
-    machine. Returns its name there."""
+def share_lexicon(docs: DataFrame, tokenizer: str, least_share: float = 2e-6) -> str:
+    """Compile the frequent words of `docs` and send the file to every machine. Returns
+    its name there. A word is frequent if its occurrences take at least `least_share` of
+    all bytes, so there are never more than 1 / least_share of them."""
     spark = docs.sparkSession
-    frequent = count_words(docs, tokenizer).orderBy(F.desc("n"), "word").limit(most_words).select("word").collect()
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    frequent = count_words(docs, tokenizer).where(F.col("n") * F.octet_length("word") >= size * least_share).select("word").collect()
     words = [bytes(r.word) for r in frequent]
     data, edges = np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)])
     ids = Encoder(tokenizer).piece_ids(data, list(range(len(words))), edges[:-1], edges[1:]) if words else []
@@ -64,9 +68,11 @@ def share_lexicon(docs: DataFrame, tokenizer: str, most_words: int = 100_000) ->
 
 
 class LexiconEncoder(Encoder):
-    """An encoder that takes the ids of known words from a lexicon."""
+    """An encoder that takes the ids of known words from a lexicon. What it has to merge
+    are rare words, of which few are worth keeping."""
 
     lexicon: Lexicon
+    cache_size = 50_000
 
     def piece_ids(self, data: np.ndarray, keys: list[int], starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         number = self.lexicon.find(data, starts, ends)
@@ -103,14 +109,14 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, ids and the text that the ids stand for. Ids outside the vocabulary
     stand for nothing, and bytes that are no UTF-8 for the replacement character."""
 
+    letters = Encoder(tokenizer).id_bytes()
+    table, begins = np.frombuffer(b"".join(letters), np.uint8), np.cumsum([0, *map(len, letters)])
+
     def run(batches) -> Iterator[pa.RecordBatch]:
-        letters = Encoder.shared(tokenizer).id_bytes()
-        table = np.frombuffer(b"".join(letters), np.uint8)
-        begins = np.cumsum([0, *map(len, letters)])
         for batch in batches:
             for part in slices(batch, "ids"):
                 ids, edges = list_values(part["ids"])
-                ids = np.where((ids >= 0) & (ids < len(letters)), ids, len(letters) - 1)
+                ids = np.where((ids >= 0) & (ids < len(begins) - 2), ids, len(begins) - 2)
                 sizes = begins[ids + 1] - begins[ids]
                 before = np.concatenate(([0], np.cumsum(sizes)))
                 data = table[np.repeat(begins[ids] - before[:-1], sizes) + np.arange(before[-1])].tobytes()

@@ -20,8 +20,6 @@ import pyarrow.compute as pc
 
 from claimfreq.llm.wordhash import run_hashes, text_bytes
 
-#: Cached pieces of one Python worker; a full cache starts anew.
-CACHE_SIZE = 600_000
 _SPACE, _SIGN, _ALPHANUMERIC = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
 _SPACE[[*range(9, 14), *range(28, 33)]] = True
 _ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
@@ -44,7 +42,7 @@ def list_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False), np.concatenate(([0], np.cumsum(counts)))
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """`batch` in parts whose texts (or lists) have at most so many bytes (or values), or
     of one row."""
     values = batch[column]
@@ -71,18 +69,38 @@ def cuts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begin)
 
 
+class Cutter:
+    """Cuts texts into pieces, with each of the tokens `added` to the vocabulary as one."""
+
+    def __init__(self, added: set[bytes]):
+        self.added = added
+        self.pattern = b"|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+
+    def piece_starts(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        if not self.added:
+            return cuts(data, edges)
+        raw, bounds, find = data.tobytes(), edges.tolist(), re.compile(self.pattern).finditer
+        spans = [x.span() for a, b in zip(bounds[:-1], bounds[1:], strict=True) for x in find(raw, a, b)]
+        if not spans:
+            return cuts(data, edges)
+        begin, end = np.array(spans).T
+        starts = cuts(data, np.unique(np.concatenate((edges, begin, end))))
+        token = np.searchsorted(begin, starts) - 1  # the last one that begins before
+        return starts[(token < 0) | (starts >= end[token])]
+
+
 class Encoder:
+    #: Cached pieces of one Python worker; a full cache starts anew.
+    cache_size = 600_000
+
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
-        added = {x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()}
-        self.added = added
-        self.find_added = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True)))).finditer if added else None
+        self.cutter = Cutter({x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()})
         self.cache: dict[int, bytes] = {}
-        self.bytes_of: list[bytes] | None = None
 
     @classmethod
     def shared(cls, definition: str) -> Encoder:
@@ -103,7 +121,7 @@ class Encoder:
         last = b"" if end is None else end.to_bytes(4, "little")
         if not len(data):
             return [last] * len(texts)
-        starts = self.piece_starts(data, edges)
+        starts = self.cutter.piece_starts(data, edges)
         ends = np.append(starts[1:], len(data))
         keys, first, which = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
         pool = self.piece_ids(data, keys.tolist(), starts[first], ends[first])
@@ -116,36 +134,21 @@ class Encoder:
 
     def id_bytes(self) -> list[bytes]:
         """The bytes that each id stands for, by id, and none for the last entry."""
-        if self.bytes_of is None:
-            byte = {chr(letter): b for b, letter in _AS_LETTERS.items()} | {chr(b): b for b in _PRINTED}
-            words = {i: bytes(map(byte.get, word)) for word, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
-            words |= {i: x.content.encode() for i, x in self.tokenizer.get_added_tokens_decoder().items()}
-            self.bytes_of = [words.get(i, b"") for i in range(max(words) + 2)]
-        return self.bytes_of
-
-    def piece_starts(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """Where pieces begin, with each added token as one piece."""
-        if not self.find_added:
-            return cuts(data, edges)
-        raw, bounds = data.tobytes(), edges.tolist()
-        spans = [x.span() for a, b in zip(bounds[:-1], bounds[1:], strict=True) for x in self.find_added(raw, a, b)]
-        if not spans:
-            return cuts(data, edges)
-        begin, end = np.array(spans).T
-        starts = cuts(data, np.unique(np.concatenate((edges, begin, end))))
-        token = np.searchsorted(begin, starts) - 1  # the last one that begins before
-        return starts[(token < 0) | (starts >= end[token])]
+        byte = {chr(letter): b for b, letter in _AS_LETTERS.items()} | {chr(b): b for b in _PRINTED}
+        words = {i: bytes(map(byte.get, word)) for word, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        words |= {i: x.content.encode() for i, x in self.tokenizer.get_added_tokens_decoder().items()}
+        return [words.get(i, b"") for i in range(max(words) + 2)]
 
     def piece_ids(self, data: np.ndarray, keys: list[int], starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """Ids of the distinct pieces with these hashes."""
         cache, raw, tokenize = self.cache, data.tobytes(), self.tokenizer.model.tokenize
-        if len(cache) + len(keys) > CACHE_SIZE:
+        if len(cache) + len(keys) > self.cache_size:
             cache.clear()
         mixed = []
         for i in [i for i, key in enumerate(keys) if key not in cache]:
             piece = raw[starts[i] : ends[i]]
             word = piece[1:] if piece[0] == 32 else piece
-            if piece not in self.added and (word.isalpha() or word and word.decode().isalpha()):  # one unit to the tokenizer
+            if piece not in self.cutter.added and (word.isalpha() or word and word.decode().isalpha()):  # one unit to the tokenizer
                 symbols = piece.decode("latin-1").translate(_AS_LETTERS) if not word.isascii() else word.decode()
                 if word.isascii() and word is not piece:
                     symbols = SPACE_LETTER + symbols

@@ -121,8 +121,8 @@ def test_a_repeated_row_and_a_missing_id_are_copies(spark):
 def test_encoded_and_decoded_texts(spark, docs):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     want = {i: plain.encode(text or "", add_special_tokens=False).ids for i, text in enumerate(TEXTS)}
-    for most_words in (0, 20, 100_000):
-        lexicon = bpe.share_lexicon(docs, read_tokenizer(), most_words)
+    for least_share in (2, 1e-3, 0):
+        lexicon = bpe.share_lexicon(docs, read_tokenizer(), least_share)
         rows = bpe.decode(bpe.encode(docs, read_tokenizer(), lexicon), read_tokenizer()).collect()
         assert {r.doc_id: r.ids for r in rows} == want and {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in enumerate(TEXTS)}
     assert bpe.encode(docs.limit(0), read_tokenizer(), lexicon).collect() == []
