@@ -7,8 +7,8 @@ Executors compute per-partition partials with NumPy over Arrow batches
 map-side-combined aggregation; the Spark driver only solves the small system.
 Rows never leave the executors.
 
-Families: Poisson and NB2 (fixed alpha) with log link and an offset, binomial
-with logit link and frequency weights, Gaussian with identity link and
+Families: Poisson, NB2 (fixed alpha) and Gamma with log link, an offset and
+frequency weights, binomial with logit link and Gaussian with identity link and
 frequency weights. Robust (HC0 sandwich, White 1980) errors are available for
 every family.
 """
@@ -152,6 +152,14 @@ def _kernel(beta: np.ndarray, posmap: np.ndarray, lin_cols: np.ndarray, family:
                 ll = y * np.log(mu) + (1.0 - y) * np.log(1.0 - mu)
                 dev = -2.0 * ll
                 pear = (y - mu) ** 2 / v
+            elif family == "gamma":
+                eta = np.clip(eta, -ETA_BOUND, ETA_BOUND)
+                mu = np.exp(eta)
+                wirls = w
+                z = eta - off + (y - mu) / mu
+                dev = 2.0 * ((y - mu) / mu - np.log(y / mu))
+                ll = -y / mu - np.log(mu)  # of the exponential distribution, dispersion 1
+                pear = ((y - mu) / mu) ** 2
             else:  # gaussian, identity link
                 mu = eta
                 wirls = w
@@ -266,7 +274,7 @@ def fit_glm(
         if start:
             for j, pos in enumerate(positions):
                 beta[j] = start.get(pos, 0.0)
-        elif family in ("poisson", "negbin"):
+        elif family in ("poisson", "negbin", "gamma"):
             tot = cached.agg(F.sum(F.col("w") * F.col("y")), F.sum(F.col("w") * F.exp("off"))).first()
             ysum, esum = float(tot[0] or 0.0), float(tot[1] or 0.0)
             beta[0] = math.log(max(ysum, 1e-10) / esum) if esum > 0 else 0.0

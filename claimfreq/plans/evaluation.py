@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimfreq.operators import evaluate as ev
-from claimfreq.operators import prepare, split
+from claimfreq.operators import factors, prepare, split
 from claimfreq.plans.portfolio import uncapped
 from claimfreq.sources import tables
 
@@ -147,6 +147,15 @@ def one_way_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.one_way_numeric(attach_features(spark, data_dir), "driver_age", 10)
 
 
+def one_way_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One-way tables of all nine rating factors, written as one partition per factor
+    and returned together."""
+    out = out_dir or tables.work_dir(spark, "one_way_tables", data_dir)
+    result = factors.one_way_tables(attach_features(spark, data_dir), CATEGORICAL_FEATURES, NUMERIC_FEATURES)
+    path = tables.sink_parquet(result.coalesce(1), out, partition_by=["feature"])
+    return spark.read.schema(result.schema).parquet(path).select(*result.columns)
+
+
 def paired_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """GLM and tree calibration in the same GLM-score deciles."""
     return ev.paired_calibration(test_rows(spark, data_dir))

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from claimfreq.functions.columns import claim_indicator, two_sided_p
 from claimfreq.operators import boosting, encode, glm, split
 from claimfreq.operators.evaluate import poisson_deviance_expr
-from claimfreq.plans.portfolio import capped
-from claimfreq.sources import tables
+from claimfreq.plans.features import changed_policies
+from claimfreq.plans.portfolio import capped, uncapped
+from claimfreq.sources import tables, versions
 
 NEGBIN_ALPHAS = (0.01, 0.05, 0.1, 0.3, 0.5, 1.0)
 
@@ -230,6 +231,51 @@ def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+# ------------------------------------------------------------------ pricing
+
+
+def fit_severity(port: DataFrame) -> tuple[encode.GlmDesign, glm.GlmFit | None]:
+    """Expected cost per claim: a Gamma GLM with log link of claim_amount / claim_count,
+    weighted by claim_count, on the rows where both are positive. Without such rows
+    there is no fit. Its deviance must settle closely, as the Gamma's steps are not
+    Newton steps and the fitted costs should add up to the paid ones."""
+    paid = port.filter((F.col("claim_count") > 0) & (F.col("claim_amount") > 0)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        design = _app_design(paid)
+        if paid.isEmpty():
+            return design, None
+        rows = glm.design_rows(paid, design, F.col("claim_amount") / F.col("claim_count"), None, F.col("claim_count"))
+        return design, glm.fit_glm(rows, design, "gamma", robust=False, tol=1e-13)
+    finally:
+        paid.unpersist()
+
+
+def price_portfolio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pure premium of every policy for a full year: its expected claims (Poisson GLM)
+    times the expected cost of one (Gamma GLM). Writes the priced portfolio and the
+    coefficients of the severity model, and returns the portfolio read back. If nothing
+    was ever paid, severity and premium are null."""
+    out = out_dir or tables.work_dir(spark, "pricing", data_dir)
+    port = capped(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    design = encode.learn_glm_design(port)
+    frequency = glm.fit_glm(poisson_rows(port, design), design, "poisson", robust=False)
+    severity_design, severity = fit_severity(port)
+    cost = F.exp(severity_design.linear_predictor(severity.coefs)) if severity else F.lit(None).cast("double")
+    priced = port.select(
+        "policy_id",
+        "exposure",
+        (glm.predict_count(design, frequency.coefs) / F.col("exposure")).alias("frequency"),
+        cost.alias("severity"),
+    ).withColumn("pure_premium", F.col("frequency") * F.col("severity"))
+    terms = [(int(p), n, float(c)) for p, n, c in zip(severity.positions, severity.names, severity.coef)] if severity else []
+    tables.sink_parquet(
+        spark.createDataFrame(terms, "position int, term string, coef double").coalesce(1), os.path.join(out, "severity_coefficients")
+    )
+    path = tables.sink_parquet(priced, os.path.join(out, "priced"))
+    port.unpersist()
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------ boosted trees
 
 
@@ -466,18 +512,26 @@ def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     pois = glm.fit_glm(rows, design, "poisson", robust=False, persist=False)
     nb = glm.fit_glm(rows, design, "negbin", alpha=0.1, start=pois.coefs, robust=False, persist=False)
     rows.unpersist()
-    rates = portfolio_gbm_rates(spark, data_dir, port)
-    out = port.select(
+    port.unpersist()
+    model, levels = portfolio_gbm(spark, data_dir)
+    return expected_counts(capped(spark, data_dir), design, pois.coefs, nb.coefs, model, levels)
+
+
+def expected_counts(port: DataFrame, design, pois: dict[int, float], nb: dict[int, float], model: boosting.BoostedModel, levels, *keep: str) -> DataFrame:
+    """policy_id, exposure, claim_count, the three models' expected counts and the columns
+    `keep` of every row. The trees are followed where the rows are, so nothing is joined."""
+    columns = ["policy_id", "exposure", "claim_count", "yhat_poisson", "yhat_negbin"]
+    rows = port.select(
         "policy_id",
         "exposure",
         F.col("claim_count").cast("double").alias("claim_count"),
-        glm.predict_count(design, pois.coefs).alias("yhat_poisson"),
-        glm.predict_count(design, nb.coefs).alias("yhat_negbin"),
-    ).join(rates, "policy_id", "left")
-    return out.select(
-        "policy_id", "exposure", "claim_count", "yhat_poisson", "yhat_negbin",
-        (F.greatest(F.col("rate_gbm"), F.lit(1e-12)) * F.col("exposure")).alias("yhat_gbm"),
+        glm.predict_count(design, pois).alias("yhat_poisson"),
+        glm.predict_count(design, nb).alias("yhat_negbin"),
+        *keep,
+        *boosting.encoded_columns(encode.TREE_NUMERIC, levels, model.spec.dummies),
     )
+    rate = F.greatest(F.exp("f"), F.lit(1e-12))
+    return boosting.raw_scores(model, rows, [*columns, *keep]).select(*columns, (rate * F.col("exposure")).alias("yhat_gbm"), *keep)
 
 
 def train_frequency_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -497,20 +551,7 @@ def train_frequency_models(spark: SparkSession, data_dir: str, out_dir: str | No
     best = next(r for r in search if r[3]) if any(r[3] for r in search) else search[0]
     gbm = best[4]
     levels = encode.learn_levels(train, encode.CATEGORIES)
-    enc, _ = tree_inputs(rows, levels)
-    rates = gbm_rates(gbm, enc)
-    preds = rows.select(
-        "policy_id",
-        "exposure",
-        F.col("claim_count").cast("double").alias("claim_count"),
-        glm.predict_count(design, pois.coefs).alias("yhat_poisson"),
-        glm.predict_count(design, nb.coefs).alias("yhat_negbin"),
-        "split",
-    ).join(rates, "policy_id", "left")
-    preds = preds.select(
-        "policy_id", "exposure", "claim_count", "yhat_poisson", "yhat_negbin",
-        (F.greatest(F.col("rate_gbm"), F.lit(1e-12)) * F.col("exposure")).alias("yhat_gbm"), "split",
-    )
+    preds = expected_counts(rows, design, pois.coefs, nb.coefs, gbm, levels, "split")
     path = tables.sink_parquet(preds, os.path.join(out, "predictions"), partition_by=["split"])
     store_models(spark, os.path.join(out, "models"), design, active, pois, nb, alpha, gbm)
     written = spark.read.parquet(path)
@@ -528,25 +569,39 @@ def train_frequency_models(spark: SparkSession, data_dir: str, out_dir: str | No
 # ------------------------------------------------------------ model store
 
 
-def store_models(spark, folder: str, design: encode.GlmDesign, active: list[int], pois: glm.GlmFit, nb: glm.GlmFit | None, alpha, gbm: boosting.BoostedModel | None) -> str:
-    """Write coefficient tables, tree node tables and a metadata row (design
-    spec, kept columns, alpha, tree settings, best iteration, validation loss)."""
+def store_models(
+    spark: SparkSession,
+    folder: str,
+    design: encode.GlmDesign,
+    active: list[int],
+    pois: glm.GlmFit,
+    nb: glm.GlmFit | None = None,
+    alpha: float | None = None,
+    gbm: boosting.BoostedModel | None = None,
+    source: int | None = None,
+) -> int:
+    """Save a new version of the models: coefficient tables, the trees' nodes, and a
+    metadata row (design spec, kept columns, alpha, tree settings, best iteration,
+    validation loss, and `source`, the version of the tables they were learned from).
+    It becomes current only when all of it is written. Returns its number."""
+    path = versions.new_path(folder)
 
     def coefs(fit):
         return spark.createDataFrame(
             [(int(p), n, float(c)) for p, n, c in zip(fit.positions, fit.names, fit.coef)], "position int, term string, coef double"
         )
 
-    tables.sink_parquet(coefs(pois).coalesce(1), os.path.join(folder, "glm_poisson"))
+    tables.sink_parquet(coefs(pois).coalesce(1), os.path.join(path, "glm_poisson"))
     if nb is not None:
-        tables.sink_parquet(coefs(nb).coalesce(1), os.path.join(folder, "glm_negbin"))
+        tables.sink_parquet(coefs(nb).coalesce(1), os.path.join(path, "glm_negbin"))
     meta = {
         "design": design.to_json(),
         "kept_positions": [int(p) for p in active],
         "negbin_alpha": alpha,
+        "source": source,
     }
     if gbm is not None:
-        tables.sink_parquet(boosting.node_table(spark, gbm).coalesce(1), os.path.join(folder, "gbm_nodes"))
+        tables.sink_parquet(boosting.node_table(spark, gbm).coalesce(1), os.path.join(path, "gbm_nodes"))
         meta.update(
             {
                 "gbm_params": asdict(gbm.params),
@@ -556,13 +611,14 @@ def store_models(spark, folder: str, design: encode.GlmDesign, active: list[int]
                 "gbm_bins": {"numeric": gbm.spec.numeric, "thresholds": gbm.spec.thresholds, "dummies": gbm.spec.dummies},
             }
         )
-    tables.sink_parquet(spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1), os.path.join(folder, "meta"))
-    return folder
+    tables.sink_parquet(spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1), os.path.join(path, "meta"))
+    return versions.publish(spark, folder, path)
 
 
-def load_models(spark, folder: str):
-    """Reload what `store_models` wrote: (design, kept positions, Poisson
-    coefficients, NB coefficients, alpha, tree model)."""
+def load_models(spark: SparkSession, folder: str, version: int | None = None):
+    """Reload what `store_models` saved, by default its newest version: (design, kept
+    positions, Poisson coefficients, NB coefficients, alpha, tree model)."""
+    folder = versions.path_of(spark, folder, version)
     meta = json.loads(spark.read.parquet(os.path.join(folder, "meta")).first()["meta"])
     design = encode.GlmDesign.from_json(meta["design"])
     pois = {r["position"]: r["coef"] for r in spark.read.parquet(os.path.join(folder, "glm_poisson")).collect()}
@@ -604,6 +660,36 @@ def load_models(spark, folder: str):
     return design, meta["kept_positions"], pois, nb, meta["negbin_alpha"], gbm
 
 
+def frequency_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> tuple[encode.GlmDesign, dict[int, float]]:
+    """Design and coefficients of the stored Poisson frequency model. It is fitted and
+    stored first if there is none yet that was learned from the present tables."""
+    folder = folder or tables.work_dir(spark, "frequency_model", data_dir)
+    source = tables.table_version(spark, data_dir, ["policies", "claims"])
+    try:
+        meta = spark.read.parquet(os.path.join(versions.path_of(spark, folder), "meta")).first()["meta"]
+        known = json.loads(meta)["source"] == source
+    except FileNotFoundError:
+        known = False
+    if not known:
+        design, fit = fit_portfolio_poisson(spark, data_dir, robust=False)
+        store_models(spark, folder, design, [c.position for c in design.columns], fit, source=source)
+    design, _, coefs, *_ = load_models(spark, folder)
+    return design, coefs
+
+
+def reprice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly claim rate of every changed or new policy by the stored frequency model,
+    beside its rate before the change. A policy that the policy file does not have has no
+    old rate; deleted ones have no row."""
+    design, coefs = frequency_model(spark, data_dir)
+    rate = F.exp(design.linear_predictor(coefs))
+    new = changed_policies(spark, data_dir).select("policy_id", rate.alias("new_rate"))
+    old = uncapped(spark, data_dir).select("policy_id", rate.alias("old_rate"))
+    return new.join(old, "policy_id", "left").select(
+        "policy_id", "old_rate", "new_rate", (F.col("new_rate") / F.col("old_rate") - 1).alias("rate_change")
+    )
+
+
 def model_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fit the Poisson GLM, the NB GLM (alpha 0.1) and the Poisson trees, store
     them with the design spec, reload them and check that the reloaded models
@@ -616,16 +702,14 @@ def model_store(spark: SparkSession, data_dir: str, folder: str | None = None) -
     nb = glm.fit_glm(rows, design, "negbin", alpha=0.1, start=pois.coefs, robust=False, persist=False)
     rows.unpersist()
     model, levels = portfolio_gbm(spark, data_dir)
-    enc, _ = tree_inputs(port, levels)
-    store_models(spark, folder, design, [c.position for c in design.columns], pois, nb, 0.1, model)
-    design2, _, pois2, nb2, _, gbm2 = load_models(spark, folder)
-    before = port.select("policy_id", glm.predict_count(design, pois.coefs).alias("a"), glm.predict_count(design, nb.coefs).alias("b"))
-    after = port.select("policy_id", glm.predict_count(design2, pois2).alias("a"), glm.predict_count(design2, nb2).alias("b"))
-    diff = before.join(after, "policy_id").filter((before["a"] != after["a"]) | (before["b"] != after["b"])).count()
-    r1 = gbm_rates(model, enc)
-    r2 = gbm_rates(gbm2, enc)
-    tdiff = r1.join(r2.withColumnRenamed("rate_gbm", "r2"), "policy_id").filter(F.col("rate_gbm") != F.col("r2")).count()
+    version = store_models(spark, folder, design, [c.position for c in design.columns], pois, nb, 0.1, model)
+    design2, _, pois2, nb2, _, model2 = load_models(spark, folder, version)
+    scores = ["yhat_poisson", "yhat_negbin", "yhat_gbm"]
+    totals = [
+        expected_counts(port, *models, levels).agg(F.count("*"), *[F.bit_xor(F.xxhash64("policy_id", c)) for c in scores]).first()
+        for models in ((design, pois.coefs, nb.coefs, model), (design2, pois2, nb2, model2))
+    ]
     port.unpersist()
-    if diff or tdiff:
-        raise AssertionError(f"reloaded models score differently on {diff + tdiff} rows")
-    return spark.read.parquet(os.path.join(folder, "glm_poisson")).select("position", "term", "coef")
+    if totals[0] != totals[1]:
+        raise AssertionError("the reloaded models score differently")
+    return spark.read.parquet(os.path.join(versions.path_of(spark, folder, version), "glm_poisson")).select("position", "term", "coef")

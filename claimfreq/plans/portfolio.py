@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimfreq.functions.columns import claim_indicator
-from claimfreq.operators import edit, prepare, profile, split
+from claimfreq.operators import edit, factors, prepare, profile, split
 from claimfreq.sources import tables
 
 
@@ -204,6 +204,17 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.correlation_matrix(capped(spark, data_dir))
 
 
+def severity_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean paid claim amount per level or bin of every rating factor."""
+    return factors.severity_by_level(capped(spark, data_dir), prepare.CATEGORICAL_FEATURES, prepare.NUMERIC_FEATURES)
+
+
+def risk_by_variable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposure-weighted claim indicator per level or quintile bin of every rating factor."""
+    target = claim_indicator("claim_count")
+    return factors.risk_by_variable(capped(spark, data_dir), target, prepare.CATEGORICAL_FEATURES, prepare.NUMERIC_FEATURES)
+
+
 # -------------------------------------------------------------------- edits
 
 

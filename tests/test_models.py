@@ -47,12 +47,43 @@ def test_poisson_boosting_beats_constant_rate(portfolio):
     assert all(r["gain"] >= 0 for r in imp) and imp[0]["feature"] in ("bonus_malus", "driver_age", "fuel_Regular")
 
 
-def test_boosting_is_reproducible_across_partitionings(portfolio):
-    params = boosting.TreeParams(n_trees=3, learning_rate=0.1, num_leaves=4, min_data_in_leaf=100)
-    a, _, _ = models.poisson_gbm(portfolio.repartition(2), params)
-    b, _, _ = models.poisson_gbm(portfolio.repartition(6), params)
-    assert [t.feature for t in a.trees] == [t.feature for t in b.trees]
-    assert np.allclose([v for t in a.trees for v in t.value], [v for t in b.trees for v in t.value])
+@pytest.mark.parametrize("objective,label", [("poisson", "claim_count"), ("regression", "claim_amount")])
+def test_trees_do_not_depend_on_partitions(portfolio, objective, label):
+    fits = []
+    for rows_per_partition in (5000, 1500, 600):
+        params = boosting.TreeParams(
+            objective, n_trees=4, learning_rate=0.1, num_leaves=6, min_data_in_leaf=100, rows_per_partition=rows_per_partition,
+            checkpoint_every=2, early_stopping_rounds=10,
+        )
+        levels = encode.learn_levels(portfolio, encode.CATEGORIES)
+        enc, dummies = models.tree_inputs(portfolio, levels)
+        spec = boosting.learn_bins(portfolio, encode.TREE_NUMERIC, dummies)
+        state = enc.selectExpr("id", f"double({label}) y", "exposure w", "num", "dum", "id % 5 > 0 tr")
+        fit = boosting.fit_boosting(state, spec, params)
+        fits.append((fit.trees, fit.best_iteration))
+        assert len(fit.trees) == len(fit.valid_loss) - 1 == 4 and all(max(t.feature) >= 0 for t in fit.trees)
+    assert fits[0] == fits[1] == fits[2]
+
+
+def test_a_tree_splits_where_brute_force_does(spark):
+    rng = np.random.default_rng(4)
+    x, d = rng.integers(0, 12, 400).astype(float), rng.random(400) < 0.5
+    y = rng.poisson(np.where(x > 7, 2.0, 0.5) + d * 0.3).astype(float)
+    rows = [(i, float(y[i]), 1.0, [float(x[i])], [0] if d[i] else [], True) for i in range(400)]
+    state = spark.createDataFrame(rows, "id long, y double, w double, num array<double>, dum array<int>, tr boolean")
+    spec = boosting.BinSpec(["x"], [[float(v) for v in range(11)]], ["d"])
+    params = boosting.TreeParams(
+        "regression", n_trees=1, learning_rate=1.0, num_leaves=2, min_data_in_leaf=20, lambda_l2=0.0, bagging_fraction=1.0, feature_fraction=1.0
+    )
+    model = boosting.fit_boosting(state, spec, params)
+    sides = {(0, b): x <= b for b in range(11)} | {(1, 0): ~d}
+    left_over = {k: sum(((y[s] - y[s].mean()) ** 2).sum() for s in (left, ~left)) for k, left in sides.items() if 20 <= left.sum() <= 380}
+    best = min(left_over, key=left_over.get)
+    tree = model.trees[0]
+    assert (tree.feature[0], tree.bin[0]) == best
+    means = [model.init + tree.value[leaf] for leaf in (tree.left[0], tree.right[0])]
+    assert means == pytest.approx([y[sides[best]].mean(), y[~sides[best]].mean()], abs=1e-6)
+    assert tree.gain[0] == pytest.approx(((y - y.mean()) ** 2).sum() - left_over[best], rel=1e-6)
 
 
 def test_boosting_leaves_no_checkpoints(spark, portfolio):
@@ -92,6 +123,26 @@ def test_model_store_round_trip_scores_identically(spark, portfolio, tmp_path):
     assert r1 == r2
 
 
+def test_a_failed_save_leaves_the_last_version(spark, portfolio, tmp_path, monkeypatch):
+    design = encode.GlmDesign(["bonus_malus"], {}, {})
+    fit = glm.fit_glm(models.poisson_rows(portfolio, design), design, "poisson", robust=False)
+    folder = str(tmp_path / "store")
+    assert models.store_models(spark, folder, design, [1], fit, alpha=0.5) == 1
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(models.versions, "publish", fail)
+        with pytest.raises(OSError):
+            models.store_models(spark, folder, design, [1], fit, alpha=0.7)
+    assert models.load_models(spark, folder)[4] == 0.5
+    assert models.store_models(spark, folder, design, [1], fit, alpha=0.9) == 2
+    assert models.load_models(spark, folder)[4] == 0.9 and models.load_models(spark, folder, 1)[4] == 0.5
+    with pytest.raises(FileNotFoundError):
+        models.load_models(spark, folder, 3)
+
+
 def test_binomial_fit_recovers_log_odds(spark):
     # one binary factor: the fitted log-odds equal the weighted observed ones
     rows = [(1.0 if i % 3 == 0 else 0.0, "a" if i % 2 else "b", 1.0 + (i % 4)) for i in range(400)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from claimfreq.plans import evaluation, evaluation_sql, features, features_sql, portfolio, portfolio_sql
+from claimfreq.plans import evaluation, evaluation_sql, factors_sql, features, features_sql, monitoring, monitoring_sql, portfolio, portfolio_sql
 from claimfreq.streaming import claim_totals, changes
 from helpers import assert_same, duck_for
 
@@ -71,6 +71,11 @@ CASES = [
     ("compare_models", evaluation.compare_models, evaluation_sql.COMPARE_MODELS),
     ("split_by_label", evaluation.split_by_label, evaluation_sql.SPLIT_BY_LABEL),
     ("holdout_rows", evaluation.holdout_rows, evaluation_sql.HOLDOUT_ROWS),
+    ("one_way_tables", evaluation.one_way_tables, factors_sql.ONE_WAY_TABLES),
+    ("severity_by_level", portfolio.severity_by_level, factors_sql.SEVERITY_BY_LEVEL),
+    ("risk_by_variable", portfolio.risk_by_variable, factors_sql.RISK_BY_VARIABLE),
+    ("validate_policies", monitoring.validate_policies, monitoring_sql.VALIDATE_POLICIES),
+    ("feature_drift", monitoring.feature_drift, monitoring_sql.FEATURE_DRIFT),
 ]
 
 
