@@ -72,7 +72,7 @@ class LexiconEncoder(Encoder):
     are rare words, of which few are worth keeping."""
 
     lexicon: Lexicon
-    cache_size = 50_000
+    cache_size = 25_000
 
     def piece_ids(self, data: np.ndarray, keys: list[int], starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         number = self.lexicon.find(data, starts, ends)

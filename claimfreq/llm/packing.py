@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimfreq.llm.tokens import Encoder
+from claimfreq.llm.tokens import Encoder, slices
 from claimfreq.llm.workspace import Workspace
 
 #: About so many pieces are ranked together in one sort.
@@ -32,8 +32,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 1024, end: int = 2
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
+            for part in slices(batch):
                 rows, pieces, starts, ids = [], [], [], []
                 for i, found in enumerate(Encoder.shared(tokenizer).encode_all(part["text"], end)):
                     first = (len(found) // 4 - 1) % size + 1

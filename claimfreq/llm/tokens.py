@@ -90,8 +90,8 @@ class Cutter:
 
 
 class Encoder:
-    #: Cached pieces of one Python worker; a full cache starts anew.
-    cache_size = 600_000
+    #: A full cache becomes the older one and replaces it; pieces found there come back.
+    cache_size = 300_000
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -101,6 +101,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.cutter = Cutter({x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()})
         self.cache: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
 
     @classmethod
     def shared(cls, definition: str) -> Encoder:
@@ -141,9 +142,10 @@ class Encoder:
 
     def piece_ids(self, data: np.ndarray, keys: list[int], starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """Ids of the distinct pieces with these hashes."""
-        cache, raw, tokenize = self.cache, data.tobytes(), self.tokenizer.model.tokenize
-        if len(cache) + len(keys) > self.cache_size:
-            cache.clear()
+        if len(self.cache) + len(keys) > self.cache_size:
+            self.older, self.cache = self.cache, {}
+        cache, older, raw, tokenize = self.cache, self.older, data.tobytes(), self.tokenizer.model.tokenize
+        cache.update((key, older[key]) for key in keys if key in older)
         mixed = []
         for i in [i for i, key in enumerate(keys) if key not in cache]:
             piece = raw[starts[i] : ends[i]]

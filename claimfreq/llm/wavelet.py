@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimfreq.llm.files import read_file, write_file
-from claimfreq.llm.tokens import Encoder
+from claimfreq.llm.tokens import Encoder, slices
 from claimfreq.llm.workspace import Workspace
 
 #: A shard is closed when it has so many tokens; one longer document is a shard of its own.
@@ -36,14 +36,15 @@ class WaveletMatrix:
     @classmethod
     def build(cls, tokens: np.ndarray) -> WaveletMatrix:
         width = max(1, int(tokens.max()).bit_length()) if len(tokens) else 1
+        tokens = tokens.astype(np.uint16 if width <= 16 else np.uint32)
         planes, zeros = np.zeros((width, (len(tokens) // 64 + 1) * 8), np.uint8), np.zeros(width, np.int64)
         for k in range(width):
-            bit = (tokens >> (width - 1 - k)) & 1 == 1
+            bit = tokens & (1 << (width - 1 - k)) != 0
             packed = np.packbits(bit, bitorder="little")
             planes[k, : len(packed)] = packed
-            low = tokens[~bit]
+            low = np.flatnonzero(~bit)
             zeros[k] = len(low)
-            tokens = np.concatenate((low, tokens[bit]))
+            tokens = np.concatenate((tokens[low], tokens[np.flatnonzero(bit)]))
         return cls(planes, zeros, len(tokens))
 
     def _ones(self, k: int, at: int) -> int:
@@ -88,14 +89,15 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All tokens in order."""
-        tokens = np.zeros(self.size, np.uint32)
-        for k in range(len(self.planes) - 1, -1, -1):
+        width = len(self.planes)
+        tokens = np.zeros(self.size, np.uint16 if width <= 16 else np.uint32)
+        for k in range(width - 1, -1, -1):
             bit = np.unpackbits(self.planes[k], count=self.size, bitorder="little").view(bool)
             above = np.empty_like(tokens)
-            above[~bit] = tokens[: self.zeros[k]]
-            above[bit] = tokens[self.zeros[k] :] | np.uint32(1 << (len(self.planes) - 1 - k))
+            above[np.flatnonzero(~bit)] = tokens[: self.zeros[k]]
+            above[np.flatnonzero(bit)] = tokens[self.zeros[k] :] | tokens.dtype.type(1 << (width - 1 - k))
             tokens = above
-        return tokens
+        return tokens.astype(np.uint32)
 
 
 def shard_bytes(doc_ids: list[int | None], lengths: list[int], tokens: np.ndarray) -> bytes:
@@ -133,7 +135,7 @@ def write_corpus(docs: DataFrame, tokenizer: str, end: int = 0) -> DataFrame:
 
         part, number = TaskContext.get().partitionId(), 0
         ids, lengths, tokens, size = [], [], [], 0
-        parts = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
+        parts = (part for batch in batches for part in slices(batch))
         rows = (row for x in parts for row in zip(x["doc_id"], Encoder.shared(tokenizer).encode_all(x["text"], end), strict=True))
         done = False
         while not done:
