@@ -22,8 +22,11 @@ a lost executor assigns the same buckets.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -194,9 +197,43 @@ def running_totals(
     return RunningTotals(rows=out, totals=totals)
 
 
-# Up to this many (group, distinct value) pairs the count table is brought to
-# the Spark driver and the order statistics are read off it directly.
-SMALL_COUNT_TABLE = 200_000
+#: Order statistics are read off a table of at most so many (group, value, count) rows.
+COLLECTED_COUNTS = 200_000
+#: Into so many parts of about equally many values a larger table is cut.
+PARTS = 1024
+
+
+def _ranks(n: int, p: float) -> tuple[int, int, float]:
+    """The places (from 1) of the values beside position p*(n-1), and how far it lies between."""
+    place = p * (n - 1)
+    return int(place) + 1, min(int(place) + 2, n), place - int(place)
+
+
+def _merge_values(counts: DataFrame, partition_by: list[str], probs: list[float]) -> DataFrame:
+    """`counts` with the same order statistics for `probs` in far fewer rows: the values of
+    every group are cut into parts, and each part in which no wanted rank falls becomes one
+    row, its greatest value with the number of all of them."""
+    cuts = counts.groupBy(*partition_by).agg(F.percentile_approx("_v", [i / PARTS for i in range(1, PARTS)], 10 * PARTS).alias("cuts")).collect()
+    part = F.lit(0)
+    for row in cuts:
+        own = [F.lit(v) for v in sorted(set(row["cuts"]))]
+        part = F.when(_group_match(partition_by, tuple(row[c] for c in partition_by)), _search_tree(F.col("_v"), own, 0, len(own))).otherwise(part)
+    parted = counts.withColumn("_part", part)
+    sizes: dict[tuple, list[tuple[int, int]]] = {}
+    for row in parted.groupBy(*partition_by, "_part").agg(F.sum("_c").alias("n")).collect():
+        sizes.setdefault(tuple(row[c] for c in partition_by), []).append((row["_part"], row["n"]))
+    wanted = F.lit(False)
+    for group, parts in sizes.items():
+        parts.sort()
+        ends = list(accumulate(n for _, n in parts))
+        ranks = {rank for p in probs for rank in _ranks(ends[-1], p)[:2]}
+        hit = {parts[bisect_left(ends, rank)][0] for rank in ranks}
+        wanted = wanted | (_group_match(partition_by, group) & F.col("_part").isin(*hit))
+    return (
+        parted.groupBy(*partition_by, "_part", F.when(wanted, F.col("_v")).alias("_kept"))
+        .agg(F.max("_v").alias("_v"), F.sum("_c").alias("_c"))
+        .select(*partition_by, "_v", "_c")
+    )
 
 
 def _quantiles_from_counts(table, partition_by, probs):
@@ -219,12 +256,9 @@ def _quantiles_from_counts(table, partition_by, probs):
         cum = np.cumsum(counts[start:stop])
         n = int(cum[-1])
         for p in probs:
-            pos = p * (n - 1)
-            lo = int(pos // 1)
-            hi = min(lo + 1, n - 1)
-            v_lo = v[np.searchsorted(cum, lo + 1)]
-            v_hi = v[np.searchsorted(cum, hi + 1)]
-            out.append((*keys[start], float(p), n, float(v_lo + (pos - lo) * (v_hi - v_lo))))
+            lo, hi, between = _ranks(n, p)
+            v_lo, v_hi = v[np.searchsorted(cum, lo)], v[np.searchsorted(cum, hi)]
+            out.append((*keys[start], float(p), n, float(v_lo + between * (v_hi - v_lo))))
         start = stop
     return out
 
@@ -239,18 +273,14 @@ def exact_quantiles(
     values, per group. Returns a small materialised table (partition_by..., p,
     n, q).
 
-    Values are first counted per distinct value (combined map-side), so copies
-    and heavy ties collapse before the ordered pass, which then runs on the
-    distinct values only; that count table is cached for the few small jobs
-    that follow. No task ever holds a whole group.
+    Values are first counted per distinct value, combined before the shuffle. While
+    there are too many to read off directly, those between the wanted ranks are merged;
+    each time some hundredths of them remain. No task ever holds a whole group.
     """
-    from pyspark import StorageLevel
-
     partition_by = list(partition_by)
-    spark = df.sparkSession
     counts = (
-        df.select(*partition_by, F.col(value).alias("_v"))
-        .filter(F.col("_v").isNotNull() & ~F.isnan(F.col("_v").cast("double")))
+        df.select(*partition_by, F.col(value).cast("double").alias("_v"))
+        .filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
         .groupBy(*partition_by, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -259,41 +289,12 @@ def exact_quantiles(
         [df.schema[c] for c in partition_by]
         + [T.StructField("p", T.DoubleType()), T.StructField("n", T.LongType()), T.StructField("q", T.DoubleType())]
     )
+    cached, sizes = [counts], [counts.count()]
     try:
-        if counts.count() <= SMALL_COUNT_TABLE:
-            # the count table's size is checked: bring it to the Spark driver whole
-            return spark.createDataFrame(_quantiles_from_counts(counts.toArrow(), partition_by, probs), schema)
-        ranked = running_totals(counts, "_v", None, {"_cum": F.col("_c")}, partition_by)
-        totals = ranked.totals.collect()
-        if not totals:
-            return spark.createDataFrame([], schema)
-        # needed ranks (1-based) per group, known on the driver from the totals
-        wanted = []
-        for t in totals:
-            gvals = tuple(t[c] for c in partition_by)
-            n = int(t["_cum"])
-            for p in probs:
-                pos = p * (n - 1)
-                lo = int(pos // 1)
-                hi = min(lo + 1, n - 1)
-                wanted.append((gvals, p, n, pos - lo, lo + 1, hi + 1))
-        cond = F.lit(False)
-        picks = []
-        for i, (gvals, p, n, frac, r_lo, r_hi) in enumerate(wanted):
-            g = _group_match(partition_by, gvals)
-            for kind, r in (("lo", r_lo), ("hi", r_hi)):
-                hit = g & (F.col("_cum") - F.col("_c") < F.lit(r)) & (F.col("_cum") >= F.lit(r))
-                picks.append(F.when(hit, F.struct(F.lit(i).alias("i"), F.lit(kind).alias("kind"))))
-                cond = cond | hit
-        hits = ranked.rows.filter(cond).select(
-            *partition_by, F.col("_v").cast("double").alias("_v"), F.explode(F.array_compact(F.array(*picks))).alias("_k")
-        ).select(F.col("_k.i").alias("i"), F.col("_k.kind").alias("kind"), "_v").collect()
-        found = {(r["i"], r["kind"]): r["_v"] for r in hits}
-        rows = []
-        for i, (gvals, p, n, frac, _, _) in enumerate(wanted):
-            lo_v, hi_v = found.get((i, "lo")), found.get((i, "hi"))
-            q = None if lo_v is None or hi_v is None else lo_v + frac * (hi_v - lo_v)
-            rows.append((*gvals, float(p), n, q))
-        return spark.createDataFrame(rows, schema)
+        while sizes[-1] > COLLECTED_COUNTS and (len(sizes) == 1 or sizes[-1] < sizes[-2]):
+            cached.append(_merge_values(cached[-1], partition_by, probs).persist(StorageLevel.MEMORY_AND_DISK))
+            sizes.append(cached[-1].count())
+        return df.sparkSession.createDataFrame(_quantiles_from_counts(cached[-1].toArrow(), partition_by, probs), schema)
     finally:
-        counts.unpersist()
+        for table in cached:
+            table.unpersist()

@@ -15,12 +15,12 @@ from dataclasses import asdict
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimfreq.functions.columns import claim_indicator, two_sided_p
 from claimfreq.operators import boosting, encode, glm, split
-from claimfreq.operators.evaluate import poisson_deviance_expr
+from claimfreq.operators.evaluate import binary_auc, poisson_deviance_expr
 from claimfreq.plans.features import changed_policies
 from claimfreq.plans.portfolio import capped, uncapped
 from claimfreq.sources import tables, versions
@@ -286,7 +286,7 @@ def tree_inputs(port: DataFrame, levels: dict[str, list[str]], numeric: list[str
     enc = port.select(
         F.col("policy_id").alias("id"),
         *boosting.encoded_columns(numeric, levels, dummies),
-        *[c for c in port.columns if c in ("claim_count", "exposure", "split", "claim_amount", "has_claim")],
+        *[c for c in port.columns if c in ("claim_count", "exposure", "split", "claim_amount", "has_claim", "target")],
     )
     return enc, dummies
 
@@ -454,50 +454,78 @@ def gbm_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(F.col("id").alias("policy_id"), F.col("f").alias("predicted_amount"))
 
 
-def compare_glm_gbm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out comparison of a logistic GLM and a boosted classifier of the
-    claim indicator: both fitted on the older 80% of policies (exposure as
-    weight), scored on the newer 20%; log-loss, binomial deviance (a total),
-    AUC and Gini (2*AUC - 1) side by side, one column per model."""
-    from claimfreq.operators.evaluate import binary_auc
-
-    port = split.split_by_quantile(capped(spark, data_dir), "policy_id", 0.8).withColumn(
-        "has_claim", claim_indicator("claim_count")
-    )
-    rows = _app_rows(port).persist(StorageLevel.MEMORY_AND_DISK)
-    train = rows.filter(F.col("role") == "train")
-    test = rows.filter(F.col("role") == "test")
+def holdout_scores(port: DataFrame, target: Column, family: str) -> DataFrame:
+    """model ('glm' or 'gbm'), target and score of the newer 20% of policies, by a GLM and
+    boosted trees that were fitted on the older 80% with exposure as weight. `target` is
+    0 or 1 for the family 'binomial'. Rows that lack a feature are left out."""
+    rows = _app_rows(split.split_by_quantile(port, "policy_id", 0.8)).withColumn("target", target.cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = rows.where("role = 'train'"), rows.where("role = 'test'")
     design = _app_design(train)
-    enc = glm.design_rows(train, design, F.col("has_claim"), None, F.col("exposure"))
-    fit = glm.fit_glm(enc, design, "binomial", robust=False)
-    glm_scores = test.select("policy_id", "has_claim", F.lit("glm").alias("model"), glm.predict_probability(design, fit.coefs).alias("p"))
-    model, _ = _app_tree_fit(train, "binary", F.col("has_claim"))
-    levels = encode.learn_levels(train, APP_FEATURES_CATEGORICAL)
-    test_enc, _ = tree_inputs(test, levels, APP_FEATURES_LINEAR)
-    tree_scores = (
-        boosting.raw_scores(model, test_enc.withColumn("has_claim", claim_indicator("claim_count")), ["id", "has_claim"])
-        .select(F.col("id").alias("policy_id"), "has_claim", F.lit("gbm").alias("model"), boosting.link("binary", F.col("f")).alias("p"))
-    )
-    scores = glm_scores.unionByName(tree_scores)
-    p = F.least(F.greatest(F.col("p"), F.lit(1e-15)), F.lit(1 - 1e-15))
-    t = F.col("has_claim")
-    ll = scores.groupBy("model").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(-(t * F.log(p) + (F.lit(1) - t) * F.log(F.lit(1.0) - p))).alias("log_loss")
-    )
-    auc = binary_auc(scores, "p", t, ["model"])
-    per_model = ll.join(auc, "model", "left").select(
-        "model",
-        F.stack(
-            F.lit(4),
-            F.lit("log_loss"), F.col("log_loss"),
-            F.lit("binomial_deviance"), F.lit(2.0) * F.col("n") * F.col("log_loss"),
-            F.lit("auc"), F.col("auc"),
-            F.lit("gini"), F.lit(2.0) * F.col("auc") - F.lit(1.0),
-        ).alias("metric", "value"),
+    encoded = glm.design_rows(train, design, F.col("target"), None, F.col("exposure"))
+    fit = glm.fit_glm(encoded, design, family, robust=False)
+    predicted = glm.predict_probability(design, fit.coefs) if family == "binomial" else design.linear_predictor(fit.coefs)
+    objective = {"binomial": "binary", "gaussian": "regression"}[family]
+    trees, train_encoded = _app_tree_fit(train, objective, F.col("target"))
+    train_encoded.unpersist()
+    columns = boosting.encoded_columns(APP_FEATURES_LINEAR, design.levels, trees.spec.dummies)
+    scored = boosting.raw_scores(trees, test.select("target", predicted.alias("glm"), *columns), ["target", "glm"])
+    both = F.array(*[F.struct(F.lit(m).alias("model"), c.alias("score")) for m, c in (("glm", F.col("glm")), ("gbm", boosting.link(objective, F.col("f"))))])
+    tables.checkpoint_dir(port.sparkSession)
+    scores = scored.select("target", F.inline(both)).checkpoint()
+    rows.unpersist()
+    return scores
+
+
+def binomial_metrics(scores: DataFrame) -> DataFrame:
+    """auc, gini, log_loss and deviance of each model of `holdout_scores`."""
+    p, y = F.least(F.greatest(F.col("score"), F.lit(1e-15)), F.lit(1 - 1e-15)), F.col("target")
+    losses = scores.groupBy("model").agg(F.count("*").alias("n"), F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("log_loss"))
+    return losses.join(binary_auc(scores, "score", y, ["model"]), "model", "left").select(
+        "model", "auc", (2 * F.col("auc") - 1).alias("gini"), "log_loss", (2 * F.col("n") * F.col("log_loss")).alias("deviance")
     )
-    wide = per_model.groupBy("metric").pivot("model", ["glm", "gbm"]).agg(F.first("value"))
-    order = spark.createDataFrame([(m, i) for i, m in enumerate(["log_loss", "binomial_deviance", "auc", "gini"])], "metric string, _o int")
-    return order.join(wide, "metric", "left").orderBy("_o").select("metric", F.col("glm").cast("double"), F.col("gbm").cast("double"))
+
+
+def compare_glm_gbm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out comparison of a logistic GLM and a boosted classifier of the claim
+    indicator: log-loss, binomial deviance (a total), AUC and Gini, one column per model."""
+    metrics = binomial_metrics(holdout_scores(capped(spark, data_dir), claim_indicator("claim_count"), "binomial")).collect()
+    found = {r["model"]: r for r in metrics}
+    names = {"log_loss": "log_loss", "binomial_deviance": "deviance", "auc": "auc", "gini": "gini"}
+    rows = [(name, *(found[m][c] if m in found else None for m in ("glm", "gbm"))) for name, c in names.items()]
+    return spark.createDataFrame(rows, "metric string, glm double, gbm double")
+
+
+def target_family(port: DataFrame, target: str) -> tuple[str, Column]:
+    """'binomial' for a target with exactly two values, of which the greater counts as 1;
+    else 'gaussian'. And the target as numbers."""
+    values = sorted(r[0] for r in _app_rows(port).select(target).where(F.col(target).isNotNull()).distinct().limit(3).collect())
+    if len(values) == 2:
+        return "binomial", (F.col(target) == F.lit(values[1])).cast("double")
+    return "gaussian", F.col(target).cast("double")
+
+
+def model_any_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A GLM and boosted trees for each target column, the family chosen from its values,
+    compared on the newer policies: one row per target, with the metrics of its family."""
+    port = capped(spark, data_dir).withColumn("has_claim", claim_indicator("claim_count")).persist(StorageLevel.MEMORY_AND_DISK)
+    roles = {r["role"]: r["count"] for r in _app_rows(split.split_by_quantile(port, "policy_id", 0.8)).groupBy("role").count().collect()}
+    metrics = {"binomial": ["auc", "gini", "log_loss", "deviance"], "gaussian": ["mse", "rmse"]}
+    rows = []
+    for target in ("has_claim", "claim_count", "claim_amount"):
+        family, value = target_family(port, target)
+        scores = holdout_scores(port, value, family)
+        if family == "binomial":
+            found = binomial_metrics(scores)
+        else:
+            mse = F.avg(F.pow(F.col("target") - F.col("score"), 2))
+            found = scores.groupBy("model").agg(mse.alias("mse"), F.sqrt(mse).alias("rmse"))
+        by_model = {r["model"]: r.asDict() for r in found.collect()}
+        names = [m for family_metrics in metrics.values() for m in family_metrics]
+        values = [by_model.get(model, {}).get(m) for model in ("glm", "gbm") for m in names]
+        rows.append((target, family, roles.get("train", 0), roles.get("test", 0), *values))
+    port.unpersist()
+    columns = ", ".join(f"{model}_{m} double" for model in ("glm", "gbm") for m in names)
+    return spark.createDataFrame(rows, f"target string, family string, n_train bigint, n_test bigint, {columns}")
 
 
 # --------------------------------------------------------- scoring and jobs

@@ -4,10 +4,14 @@ from the input, and reruns that rewrite the same tables."""
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from claimfreq.plans import evaluation, models, portfolio
+from claimfreq.operators import boosting
+from claimfreq.plans import evaluation, model_report, models, portfolio
 from claimfreq.sources import tables
 
 
@@ -16,8 +20,9 @@ def test_inspection_sample(spark, odd, tmp_path):
     sample = portfolio.inspect_portfolio(spark, odd, out_dir=out, n=500)
     rows = [tuple(r) for r in sample.collect()]
     assert len(rows) == 500
-    source = Counter(tuple(r) for r in tables.policies(spark, odd).collect())
-    for row, k in Counter(rows).items():
+    # a missing exposure is NaN, which equals no other NaN, so lines are compared as text
+    source = Counter(repr(r) for r in map(tuple, tables.policies(spark, odd).collect()))
+    for row, k in Counter(map(repr, rows)).items():
         assert source[row] >= k
     again = [tuple(r) for r in portfolio.inspect_portfolio(spark, odd, out_dir=str(tmp_path / "again"), n=500).collect()]
     assert sorted(map(repr, rows)) == sorted(map(repr, again))
@@ -61,3 +66,26 @@ def test_evaluation_writes_a_one_way_table_of_each_factor(spark, odd, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "one_way_region"))) == rows(evaluation.one_way_categorical(spark, odd))
     assert rows(spark.read.parquet(str(tmp_path / "one_way_driver_age"))) == rows(evaluation.one_way_numeric(spark, odd))
     assert rows(spark.read.parquet(str(tmp_path / "outlier_rows"))) == rows(portfolio.outlier_rows(spark, odd))
+
+
+def test_model_report_writes_every_table(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "TreeParams", partial(boosting.TreeParams, n_trees=3))
+    monkeypatch.setattr(models, "_FITS", {})
+    report = model_report.model_report(spark, odd, out_dir=str(tmp_path)).toPandas()
+    terms = report.groupby("model")["term"].apply(list)
+    assert terms["poisson"] == terms["negbin"] and terms["poisson"][0] == "const"
+    assert (report["relativity"] - np.exp(report["coef"])).abs().max() < 1e-12
+    tables = ["lorenz_curve", "split_summary", "feature_summary", "outlier_rows", "importance_gain", "tree_settings"]
+    sizes = {t: spark.read.parquet(f"{tmp_path}/{t}").count() for t in tables}
+    assert all(sizes.values()) and sizes["feature_summary"] == 9 and sizes["split_summary"] == 3
+    splits = spark.read.parquet(f"{tmp_path}/lorenz_curve").groupBy("split", "model").agg(F.max("cx"), F.max("cy")).collect()
+    assert len(splits) == 9 and all(r[2] == 1 and r[3] == 1 for r in splits)
+
+
+def test_any_target_chooses_its_family(spark, odd):
+    found = {r.target: r for r in models.model_any_target(spark, odd).collect()}
+    assert {t: r.family for t, r in found.items()} == {"has_claim": "binomial", "claim_count": "gaussian", "claim_amount": "gaussian"}
+    r = found["has_claim"]
+    assert r.glm_mse is None and 0.5 < r.glm_auc < 1 and r.glm_gini == 2 * r.glm_auc - 1 and r.glm_deviance == 2 * r.n_test * r.glm_log_loss
+    assert found["claim_count"].glm_auc is None and found["claim_count"].gbm_rmse ** 2 == pytest.approx(found["claim_count"].gbm_mse)
+    assert 3.5 < r.n_train / r.n_test < 4.5

@@ -36,7 +36,8 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch, small_table):
 
     if not small_table:
         # force the distributed prefix-sum path
-        monkeypatch.setattr(ordered, "SMALL_COUNT_TABLE", 0)
+        monkeypatch.setattr(ordered, "COLLECTED_COUNTS", 0)
+        monkeypatch.setattr(ordered, "PARTS", 7)
     rng = np.random.default_rng(3)
     vals = np.concatenate([rng.integers(0, 50, 500).astype(float), np.full(300, 7.0)])
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,), (float("nan"),)], "v double").repartition(4)
