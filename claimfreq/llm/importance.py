@@ -39,7 +39,7 @@ def log_ratios(docs: DataFrame, target: DataFrame, most: int = 20_000) -> np.nda
     documents. `target` names the target documents by doc_id; at most `most` of
     them, chosen by hash, are counted, and all of `docs`."""
     chosen = target.select(F.col("doc_id").alias("wanted")).where("wanted is not null").distinct().orderBy(F.xxhash64("wanted"), "wanted").limit(most)
-    flagged = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("wanted"), "left").select(
+    flagged = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("wanted"), "left").select(
         F.col("text").cast("string").alias("text"), F.col("wanted").isNotNull().alias("target")
     )
 

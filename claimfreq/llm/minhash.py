@@ -105,7 +105,7 @@ def distinct_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) ->
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     copy = F.row_number().over(Window.partitionBy("own_id", "own_hash").orderBy("own_id"))
     joined = rows.join(stays, F.expr("own_id <=> id and own_hash = hash")).withColumn("copy", copy)
-    return joined.where(F.col("copy").eqNullSafe(1) | (F.trim(F.coalesce(F.col("doc.text"), F.lit(""))) == "")).select("doc.*")
+    return joined.where(F.col("copy").eqNullSafe(1) | ~F.coalesce(F.col("doc.text"), F.lit("")).rlike(r"[^ \t\n\x0B\f\r]")).select("doc.*")
 
 
 def _sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:

@@ -89,7 +89,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 3000, epochs: int = 4, s
         part = known.where(F.col("toxic") == kind).orderBy(F.xxhash64("labelled"), "labelled").limit(rows)
         chosen = part if chosen is None else chosen.unionAll(part)
     sample = (
-        docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+        docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
         .select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), F.col("text").cast("string").alias("text"), "toxic")
         .toArrow()
         .sort_by("doc_id")

@@ -118,12 +118,14 @@ def read_archives(spark: SparkSession, archives: DataFrame, range_bytes: int = R
 
 
 def records(source, start: int, end: int) -> Iterator[bytes]:
-    """The decoded WARC records whose members begin in bytes `start` to `end`."""
+    """The decoded WARC records whose members begin in bytes `start` to `end`. A member
+    that is damaged or cut off is passed over."""
     at = start
     while (at := next_member(source, at, end)) is not None:
         while at < end and (found := _inflate(source, at)):
             yield found[0]
             at += found[1]
+        at += 1  # no readable member begins here
 
 
 def next_member(source, at: int, end: int) -> int | None:
@@ -158,7 +160,10 @@ def _inflate(source, at: int) -> tuple[bytes, int] | None:
         data = source.read(_CHUNK)
         if not data or size == 0 and not data.startswith(MAGIC):
             return None
-        out.append(unpacker.decompress(data))
+        try:
+            out.append(unpacker.decompress(data))
+        except zlib.error:
+            return None
         size += len(data)
     return b"".join(out), size - len(unpacker.unused_data)
 

@@ -223,7 +223,7 @@ def test_largest_is_exact(spark):
 
 
 def test_language_model_scores(spark):
-    docs = ["a b a c", "a b", "b d", None, "a b"]
+    docs = ["a b a c", "a b", "b d", None, "a b", "nonsense " * 50]
     words = [(t or "").split() for t in docs]
     pairs = [Counter(zip(["<"] + w, w)) for w in words]
     total = sum(pairs, Counter())
@@ -232,9 +232,14 @@ def test_language_model_scores(spark):
         first[a] += n
         second[b] += n
     for r in lm_score.scores(frame(spark, docs)).collect():
-        own = pairs[r.doc_id]
+        own, own_first, own_second = pairs[r.doc_id], Counter(), Counter()
+        for (a, b), n in own.items():
+            own_first[a] += n
+            own_second[b] += n
+        others = sum(second.values()) - sum(own_second.values())
         want = sum(
-            n * np.log((total[p] - n) / first[p[0]] if total[p] > n else 0.4 * second[p[1]] / sum(second.values())) for p, n in own.items()
+            n * np.log((total[p] - n) / (first[p[0]] - own_first[p[0]]) if total[p] > n else 0.4 * max(second[p[1]] - own_second[p[1]], 0.5) / others)
+            for p, n in own.items()
         )
         assert r.n_words == len(words[r.doc_id]) and (r.log_score == pytest.approx(want) if own else r.log_score is None)
 
@@ -335,3 +340,27 @@ def test_binary_corpus_round_trip(spark, texts, monkeypatch):
         at += len(r.ids) // 4
     assert [r.doc_id for r in sorted(got, key=lambda r: r.start)] == [i for i, _ in want]
     assert wavelet.read_corpus(spark, wavelet.write_corpus(docs.limit(0), read_tokenizer())).collect() == []
+
+
+def test_damaged_archives_give_their_readable_records():
+    whole = []
+    for i in range(6):
+        packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+        text = warc.record("response", i, None, random.Random(i).randbytes(300), "", 300, None, "2024-01-01T00:00:00Z")
+        whole.append(packer.compress(text) + packer.flush())
+    found = lambda file: [warc.parse(x)["page_id"] for x in warc.records(io.BytesIO(file), 0, len(file))]
+    assert found(b"".join(whole)[:-20]) == [0, 1, 2, 3, 4]
+    damaged = whole[2][:150] + bytes(100) + whole[2][250:]
+    assert found(b"".join([*whole[:2], damaged, *whole[3:]])) == [0, 1, 3, 4, 5]
+
+
+def test_columns_named_like_the_operators_own(spark):
+    docs = spark.createDataFrame([(i, f"word{i % 5} text", "en", 1, 2, 3) for i in range(40)], "doc_id long, text string, lang string, toxic int, wanted int, labelled int")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0) toxic")
+    assert toxicity.score(docs, toxicity.fit(docs, labels)).count() == 40
+    assert importance.resample(docs, labels.where("toxic = 1"), 0.5).count() == 20
+
+
+def test_rows_without_words_all_stay(spark):
+    docs = frame(spark, ["\n", "\n", "\t \r", "", None, "a b", "a b"], [1, 1, 2, 3, 4, 5, 5])
+    assert sorted(r.doc_id for r in minhash.distinct_documents(docs).collect()) == [1, 1, 2, 3, 4, 5]
