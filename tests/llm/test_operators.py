@@ -314,7 +314,12 @@ def test_vector_cells_lose_no_link(spark, monkeypatch):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     want = {i: int(n) - 1 for i, n in enumerate((units @ units.T >= 0.95).sum(1))}
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
-    assert {r.vec_id: r.n_links for r in vector_dedup.near_duplicates(table).collect()} == want
+    assert {r.vec_id: r.n_links for r in vector_dedup.near_duplicates(table, exact=True).collect()} == want
+    found = {r.vec_id: r.n_links for r in vector_dedup.near_duplicates(table).collect()}
+    assert sum(found.values()) >= 0.99 * sum(want.values())
+    monkeypatch.setattr(vector_dedup, "NEAREST", 2)  # so few that links are missed, by both ends alike
+    fewer = {r.vec_id: r.n_links for r in vector_dedup.near_duplicates(table).collect()}
+    assert all(fewer[i] <= want[i] for i in want) and 0.8 * sum(want.values()) < sum(fewer.values()) and sum(fewer.values()) % 2 == 0
 
 
 def test_wavelet_matrix_queries():
