@@ -16,6 +16,7 @@ every family.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -310,6 +311,8 @@ def fit_glm(
             elif prev_dev is not None and abs(dev - prev_dev) / (abs(dev) + 0.1) < tol:
                 converged = True
             if converged or it >= max_iter:
+                if not converged:
+                    warnings.warn(f"the {family} fit still changed after {it} passes", stacklevel=2)
                 bread = _pinv(A)
                 ident = np.diag(A) > 0
                 return GlmFit(

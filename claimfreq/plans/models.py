@@ -402,11 +402,13 @@ def _search(rows: DataFrame):
         scored = boosting.raw_scores(model, valid, ["claim_count", "exposure"])
         mu = F.greatest(F.exp("f"), F.lit(1e-12)) * F.col("exposure")
         dev = scored.agg(F.avg(poisson_deviance_expr(F.col("claim_count").cast("double"), mu))).first()[0]
-        enc.unpersist()
-        return [cfg, model.best_iteration, dev, False, model]
+        return [cfg, model.best_iteration, dev, False, model], enc
 
     with ThreadPoolExecutor(max_workers=len(GBM_CONFIGS)) as pool:
-        out = list(pool.map(run, GBM_CONFIGS))
+        done = list(pool.map(run, GBM_CONFIGS))
+    for _, enc in done:  # all fits read the same cached rows
+        enc.unpersist()
+    out = [result for result, _ in done]
     ok = [i for i, r in enumerate(out) if r[2] is not None]
     if ok:
         out[min(ok, key=lambda i: (out[i][2], i))][3] = True
