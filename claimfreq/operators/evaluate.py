@@ -463,21 +463,36 @@ def split_summary(preds: DataFrame, models: tuple[str, ...] = MODELS) -> DataFra
 
 
 def compare_models(preds: DataFrame, models: tuple[str, ...] = MODELS) -> DataFrame:
-    """Test metrics side by side, one column per model, in a fixed metric order."""
-    dev = poisson_deviance(preds, models).select(F.lit("poisson_deviance").alias("metric"), "model", "value")
-    gi = gini(preds, models).select(F.lit("gini").alias("metric"), "model", F.col("gini").alias("value"))
-    ll = log_loss(preds, models)
-    lls = ll.select(F.lit("log_loss").alias("metric"), "model", F.col("log_loss").alias("value"))
-    bd = ll.select(F.lit("binomial_deviance").alias("metric"), "model", F.col("deviance").alias("value"))
-    mse = regression_error(preds, models).select(F.lit("mse").alias("metric"), "model", F.col("mse").alias("value"))
-    wr = weighted_rate(preds, models).filter(F.col("model") != "observed").select(
-        F.lit("pred_rate").alias("metric"), "model", F.col("rate").alias("value")
-    )
-    metrics = ["poisson_deviance", "gini", "log_loss", "binomial_deviance", "mse", "pred_rate"]
-    long = dev.unionByName(gi).unionByName(lls).unionByName(bd).unionByName(mse).unionByName(wr)
-    wide = long.groupBy("metric").pivot("model", list(models)).agg(F.first("value"))
-    frame = long.sparkSession.createDataFrame([(m, i) for i, m in enumerate(metrics)], "metric string, _o int")
-    return frame.join(wide, "metric", "left").orderBy("_o").select("metric", *[F.col(m).cast("double") for m in models])
+    """Test metrics side by side, one column per model, in a fixed metric order. All but
+    the Gini come from one aggregation over the scored rows; deviance and squared error
+    also count rows without exposure, which have no rate."""
+    rows = union_labelled(preds, models).filter(F.col("claim_count").isNotNull()).withColumn("rate", rate("yhat", "exposure"))
+    rated = F.col("rate").isNotNull()
+    p, claim = F.least(F.greatest(F.col("rate"), F.lit(1e-15)), F.lit(1 - 1e-15)), claim_indicator("claim_count")
+    loss = -(claim * F.log(p) + (F.lit(1) - claim) * F.log(F.lit(1.0) - p))
+    exposure = F.sum(F.when(rated, F.col("exposure")))
+    measured = rows.groupBy("model").agg(
+        F.avg(poisson_deviance_expr(F.col("claim_count"), F.greatest(F.col("yhat"), F.lit(RATE_FLOOR)))).alias("poisson_deviance"),
+        F.avg(F.when(rated, loss)).alias("log_loss"),
+        F.count(F.when(rated, 1)).alias("n"),
+        F.avg(F.pow(F.col("claim_count") - F.col("yhat"), 2)).alias("mse"),
+        F.when(exposure > 0, F.sum(F.col("rate") * F.col("exposure")) / exposure).alias("pred_rate"),
+    )
+    values = {
+        "poisson_deviance": F.col("poisson_deviance"),
+        "gini": F.col("gini"),
+        "log_loss": F.col("log_loss"),
+        "binomial_deviance": F.lit(2.0) * F.col("n") * F.col("log_loss"),
+        "mse": F.col("mse"),
+        "pred_rate": F.coalesce("pred_rate", F.lit(0.0)),
+    }
+    each = F.array(*[F.struct(F.lit(i).alias("_o"), F.lit(m).alias("metric"), v.alias("value")) for i, (m, v) in enumerate(values.items())])
+    by_model = (
+        _model_frame(preds.sparkSession, models)
+        .join(measured, "model", "left").join(gini(preds, models).select("model", "gini"), "model", "left")
+        .select("model", F.inline(each))
+    )
+    return by_model.groupBy("_o", "metric").pivot("model", list(models)).agg(F.first("value")).orderBy("_o").select("metric", *models)
 
 
 # -------------------------------------------------------------- one-way view
