@@ -8,7 +8,7 @@ changes the speed, never the ids.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -86,10 +86,28 @@ class LexiconEncoder(Encoder):
         return pool
 
 
+def _speller(tokenizer: str) -> Callable[[np.ndarray, np.ndarray], list[str]]:
+    """A function that spells out lists of ids, given all values and where lists begin."""
+    letters = Encoder(tokenizer).id_bytes()
+    table, begins = np.frombuffer(b"".join(letters), np.uint8), np.cumsum([0, *map(len, letters)])
+
+    def spell(ids: np.ndarray, edges: np.ndarray) -> list[str]:
+        ids = np.where((ids >= 0) & (ids < len(begins) - 2), ids, len(begins) - 2)
+        sizes = begins[ids + 1] - begins[ids]
+        before = np.concatenate(([0], np.cumsum(sizes)))
+        data = table[np.repeat(begins[ids] - before[:-1], sizes) + np.arange(before[-1])].tobytes()
+        bounds = before[edges].tolist()
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    return spell
+
+
 def encode(docs: DataFrame, tokenizer: str, lexicon: str) -> DataFrame:
-    """doc_id and ids (an array) of every text, as the tokenizer gives them for the
-    whole text. `lexicon` is the name that `share_lexicon` returned. A null or empty
-    text has no ids. Equal rows stay; other columns of `docs` are not returned."""
+    """doc_id, ids (an array) of every text, as the tokenizer gives them for the whole
+    text, and decoded, the text that these ids stand for (see `decode`). `lexicon` is the
+    name that `share_lexicon` returned. A null or empty text has no ids. Equal rows stay;
+    other columns of `docs` are not returned."""
+    spell = _speller(tokenizer)
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         encoder = LexiconEncoder.shared(tokenizer)
@@ -98,30 +116,25 @@ def encode(docs: DataFrame, tokenizer: str, lexicon: str) -> DataFrame:
             for part in slices(batch):
                 found = encoder.encode_all(part["text"])
                 edges = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.frombuffer(b"".join(found), np.int32)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
+                ids = np.frombuffer(b"".join(found), np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(edges), pa.array(ids)), pa.array(spell(ids, edges), pa.string())],
+                    ["doc_id", "ids", "decoded"],
+                )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, ids array<int>")
+    return texts.mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, ids and the text that the ids stand for. Ids outside the vocabulary
     stand for nothing, and bytes that are no UTF-8 for the replacement character."""
-
-    letters = Encoder(tokenizer).id_bytes()
-    table, begins = np.frombuffer(b"".join(letters), np.uint8), np.cumsum([0, *map(len, letters)])
+    spell = _speller(tokenizer)
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "ids"):
-                ids, edges = list_values(part["ids"])
-                ids = np.where((ids >= 0) & (ids < len(begins) - 2), ids, len(begins) - 2)
-                sizes = begins[ids + 1] - begins[ids]
-                before = np.concatenate(([0], np.cumsum(sizes)))
-                data = table[np.repeat(begins[ids] - before[:-1], sizes) + np.arange(before[-1])].tobytes()
-                bounds = before[edges].tolist()
-                texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+                texts = pa.array(spell(*list_values(part["ids"])), pa.string())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

@@ -125,9 +125,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids and the text decoded from them, in digests."""
     docs, tokenizer = read_table(spark, table_path(data_dir, "documents")), read_tokenizer()
     encoded = bpe.encode(docs, tokenizer, bpe.share_lexicon(docs, tokenizer))
-    return bpe.decode(encoded, tokenizer).select(
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
