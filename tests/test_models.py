@@ -86,6 +86,21 @@ def test_a_tree_splits_where_brute_force_does(spark):
     assert tree.gain[0] == pytest.approx(((y - y.mean()) ** 2).sum() - left_over[best], rel=1e-6)
 
 
+def test_rows_of_equal_bins_count_as_one_without_bagging(spark):
+    state = spark.range(3000).selectExpr(
+        "id", "double(id % 7 = 0) y", "double(0.5 + id % 3) w", "array(double(id % 5)) num", "filter(array(0), x -> id % 2 = 0) dum", "true tr"
+    )
+    params = boosting.TreeParams(
+        "binary", n_trees=6, learning_rate=0.1, num_leaves=6, min_data_in_leaf=20, bagging_fraction=1.0, feature_fraction=1.0, rows_per_partition=500
+    )
+    spark.sparkContext.setJobGroup("merged", "boosting")
+    model = boosting.fit_boosting(state, boosting.BinSpec(["x"], [[0.0, 1.0, 2.0, 3.0]], ["d"]), params)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("merged")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 12  # not one for each level of each tree
+    assert len(model.trees) == 6 and all(t.count[0] == 3000 for t in model.trees)
+
+
 def test_boosting_leaves_no_checkpoints(spark, portfolio):
     def written() -> set[str]:
         folder = spark.sparkContext.getCheckpointDir()
