@@ -101,6 +101,17 @@ def test_rows_of_equal_bins_count_as_one_without_bagging(spark):
     assert len(model.trees) == 6 and all(t.count[0] == 3000 for t in model.trees)
 
 
+def test_sums_of_a_fit_are_the_same_wherever_they_are_added(portfolio, monkeypatch):
+    design = encode.learn_glm_design(portfolio)
+    rows = models.poisson_rows(portfolio, design).persist()
+    fits = []
+    for entries in (10**9, 0):
+        monkeypatch.setattr(glm, "DIRECT_REDUCE_ENTRIES", entries)
+        fits.append(glm.fit_glm(rows, design, "poisson", robust=True))
+    rows.unpersist()
+    assert list(fits[0].coef) == list(fits[1].coef) and fits[0].deviance == fits[1].deviance
+
+
 def test_boosting_leaves_no_checkpoints(spark, portfolio):
     def written() -> set[str]:
         folder = spark.sparkContext.getCheckpointDir()
