@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from claimfreq.operators import boosting, encode, glm
@@ -65,6 +66,20 @@ def test_trees_do_not_depend_on_partitions(portfolio, objective, label):
     assert fits[0] == fits[1] == fits[2]
 
 
+def test_jobs_of_a_long_fit_carry_a_short_lineage(portfolio, monkeypatch):
+    lengths, add_up = [], RDD.treeReduce
+
+    def watched(rdd, *args, **kwargs):
+        lengths.append(rdd.toDebugString().count(b"PythonRDD["))
+        return add_up(rdd, *args, **kwargs)
+
+    monkeypatch.setattr(RDD, "treeReduce", watched)
+    params = boosting.TreeParams(n_trees=12, learning_rate=0.1, num_leaves=3, min_data_in_leaf=100, rows_per_partition=600)
+    model, _, _ = models.poisson_gbm(portfolio, params)
+    assert len(model.trees) == 12 and len(lengths) >= 12
+    assert max(lengths) - lengths[0] < 5  # and not one for each tree
+
+
 def test_a_tree_splits_where_brute_force_does(spark):
     rng = np.random.default_rng(4)
     x, d = rng.integers(0, 12, 400).astype(float), rng.random(400) < 0.5
