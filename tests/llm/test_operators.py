@@ -7,6 +7,7 @@ from __future__ import annotations
 import hashlib
 import io
 import os
+import pathlib
 import random
 import re
 import zlib
@@ -22,6 +23,7 @@ from claimfreq.llm import decontaminate, importance, line_dedup, lm_score, minha
 from claimfreq.llm.components import connected_components
 from claimfreq.llm.tokens import Encoder, read_tokenizer
 from claimfreq.llm.workspace import Workspace
+from claimfreq.sources.tables import checkpoint_dir
 
 DOCS = "doc_id long, text string, lang string, doc string, node long, n long"
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
@@ -180,6 +182,17 @@ def test_lines_with_one_changed_word(spark):
     assert got == {i: docs[i] if i == part else "" for i, part in enumerate(parts)}
 
 
+def test_line_tables_are_small_and_dropped(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrst", k=7))
+    docs = ["\n".join(" ".join(word() for _ in range(12)) for _ in range(10)) for _ in range(400)]
+    folder = pathlib.Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("line-dedup-*"))
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(frame(spark, docs)).collect()} == dict(enumerate(docs))
+    (own,) = set(folder.glob("line-dedup-*")) - before
+    assert sum(f.stat().st_size for f in own.rglob("*.parquet") if f.is_file()) < sum(map(len, docs)) / 4
+
+
 def test_contamination(spark, texts):
     w = texts[4].split()
     items = [(1, " ".join(w[20:45])), (2, "one"), (3, None), (4, "!!"), (10, " ".join(w[30:41]).upper().replace("É", "É")), (10, texts[5])]
