@@ -6,6 +6,7 @@ import glob
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
@@ -194,3 +195,20 @@ def test_binomial_fit_recovers_log_odds(spark):
         sub = [(y, w) for y, g, w in rows if g == level]
         p = sum(y * w for y, w in sub) / sum(w for _, w in sub)
         assert coef == pytest.approx(math.log(p / (1 - p)), abs=1e-7)
+
+
+def test_sums_over_active_dummies_equal_those_of_the_whole_design_matrix():
+    rng = np.random.default_rng(4)
+    idx = [[1, 4], [], [2], [2, 5], [3, 4], [1]] * 20
+    lin, posmap, lin_cols = rng.normal(size=(120, 2)), np.array([0, 2, 3, -1, 4, 5]), np.array([1, -1])
+    whole = np.zeros((120, 6))
+    whole[:, 0], whole[:, 1] = 1.0, lin[:, 0]
+    for row, active in zip(whole, idx, strict=True):
+        row[[posmap[i] for i in active if posmap[i] >= 0]] = 1.0
+    rows = glm.SparseRows(120, pa.array(list(lin)), pa.array(idx, pa.list_(pa.int32())), posmap, lin_cols, 6)
+    w, beta = rng.normal(size=120), rng.normal(size=6)
+    np.testing.assert_allclose(rows.times(beta), whole @ beta, atol=1e-12)
+    np.testing.assert_allclose(rows.sums(w), whole.T @ w, atol=1e-12)
+    np.testing.assert_allclose(rows.products(w), whole.T @ (whole * w[:, None]), atol=1e-12)
+    none = glm.SparseRows(3, pa.array([[]] * 3, pa.list_(pa.float64())), pa.array([[]] * 3, pa.list_(pa.int32())), posmap, np.array([], int), 1)
+    assert none.products(np.ones(3)).tolist() == [[3.0]]
