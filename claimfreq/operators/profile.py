correlation_matrix: add rows up before forming column pairs

Symptom: A correlation matrix of nine columns took most of its time in turning each policy into 45 rows, one per pair of columns.
Evidence: On 1.5 million policies, the stage that formed and summed the pairs took 72 of the run's task seconds; the three next largest stages took 11 together.
Fix: Values and products are summed directly, apart for each combination of missing values, and only these few sums are dealt out to the pairs.
Effect: at 1 GB of input CPU 1193 -> 450 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 79 -> 8 s, peak JVM execution memory of a task 512 -> 512 MB; at 6 GB of input CPU 5561 -> 1381 s, shuffle 7.34 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.80 GB, longest task 84 -> 25 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1029 -> 345 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 72 -> 9 s, peak JVM execution memory of a task 512 -> 512 MB.

@@ -396,31 +396,35 @@ def target_correlation(df: DataFrame, column: str, target: Column, target_name:
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pairwise-complete Pearson matrix of numeric columns, all ordered pairs.
 
-    Two scans: the column means, then every row is expanded in memory to one
-    (pair, x, y) record per column pair, with x and y mean-centred and present
-    only when both values are, and six sums are aggregated per pair (combined
-    map-side, so the shuffle carries one row per pair and partition). Centring
-    keeps the sums of squares well conditioned.
+    Two scans: the column means, then the sums of the mean-centred values and of their
+    products. Centring keeps the sums of squares well conditioned. Rows are added up
+    apart by which of their values are missing, in few groups as a rule; a pair then
+    takes the sums of the groups that have both its values.
     """
     cols = columns or numeric_columns(df)
-    vals = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols}
-    means = df.agg(*[F.avg(vals[c]).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    centred = {c: vals[c] - F.lit(float(means[f"m{i}"] or 0.0)) for i, c in enumerate(cols)}
+    vals = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols]
+    means = df.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(vals)]).first()
+    centred = df.select(*[(v - F.lit(float(means[f"m{i}"] or 0.0))).alias(f"x{i}") for i, v in enumerate(vals)])
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    records = []
-    for k, (i, j) in enumerate(pairs):
-        a, b = cols[i], cols[j]
-        both = vals[a].isNotNull() & vals[b].isNotNull()
-        records.append(F.struct(F.lit(k).alias("k"), F.when(both, centred[a]).alias("x"), F.when(both, centred[b]).alias("y")))
-    long = df.select(F.explode(F.array(*records)).alias("_p")).select("_p.*")
-    sums = long.groupBy("k").agg(
-        F.count("x").alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+    groups = centred.groupBy(*[F.isnull(f"x{i}").alias(f"no{i}") for i in range(len(cols))]).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(f"x{i}").alias(f"s{i}") for i in range(len(cols))],
+        *[F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}_{j}") for i, j in pairs],
     )
+    records = [
+        F.struct(
+            F.lit(k).alias("k"),
+            F.col("n"),
+            F.col(f"s{i}").alias("sx"),
+            F.col(f"s{j}").alias("sy"),
+            F.col(f"s{i}_{i}").alias("sxx"),
+            F.col(f"s{j}_{j}").alias("syy"),
+            F.col(f"s{i}_{j}").alias("sxy"),
+        )
+        for k, (i, j) in enumerate(pairs)
+    ]
+    both = groups.select(F.inline(F.array(*records))).where("sxy is not null")
+    sums = both.groupBy("k").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
     n = F.col("n").cast("double")
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n

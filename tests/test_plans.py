@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from claimfreq.operators import profile
 from claimfreq.plans import evaluation, features
 
 
@@ -31,3 +32,9 @@ def test_split_plan_is_bucketed(spark, sf001):
     plan = _plan(features.stratified_split(spark, sf001))
     assert re.search(r"hashpartitioning\(has_claim#\d+, _b#\d+", plan)
     assert "BatchEvalPython" not in plan
+
+
+def test_correlations_add_rows_up_before_pairs_are_formed(spark):
+    rows = spark.range(10).selectExpr("id as a", "id % 3 as b", "id * id as c")
+    pairs = _plan(profile.correlation_matrix(rows)).split("Generate inline")
+    assert len(pairs) == 2 and "HashAggregate" in pairs[1]

@@ -4,10 +4,12 @@ without scores, or on tables that were read before."""
 from __future__ import annotations
 
 import math
+from statistics import correlation
 
 import pytest
+from pyspark.sql import functions as F
 
-from claimfreq.operators import boosting, evaluate, split
+from claimfreq.operators import boosting, evaluate, profile, split
 from claimfreq.sources import tables
 
 
@@ -39,3 +41,20 @@ def test_table_version_follows_the_files(spark, tmp_path):
     assert tables.table_version(spark, str(tmp_path), ["policies"]) == before
     spark.range(4).write.mode("overwrite").parquet(f"{tmp_path}/policies.parquet")
     assert tables.table_version(spark, str(tmp_path), ["policies"]) != before
+
+
+def test_correlations_use_the_rows_that_have_both_values(spark):
+    nan = math.nan
+    rows = [(1.0, 2, None, 5.0), (2.0, 1, 7.0, 5.0), (2.0, 1, 7.0, 5.0), (4.0, None, 1.0, 5.0), (nan, 6, 3.0, 5.0), (None, None, None, None), (7.0, 9, None, 5.0)]
+    df = spark.createDataFrame(rows, "a double, b long, c double, same double").withColumn("none", F.lit(None).cast("double"))
+    got = {(r["a"], r["b"]): r["r"] for r in profile.correlation_matrix(df).collect()}
+    assert len(got) == 25
+    for i, a in enumerate(df.columns):
+        for j, b in enumerate(df.columns):
+            both = [(r[i], r[j]) for r in ((*r, None) for r in rows) if not {None} & {r[i], r[j]} and r[i] == r[i] and r[j] == r[j]]
+            x, y = zip(*both, strict=True) if both else ((), ())
+            if len(set(x)) < 2 or len(set(y)) < 2:
+                assert got[a, b] is None
+            else:
+                assert got[a, b] == pytest.approx(correlation(x, y))
+    assert all(r["r"] is None for r in profile.correlation_matrix(df.limit(0)).collect())
