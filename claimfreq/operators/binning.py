feature_drift: reduce each table to value counts in one pass

Symptom: The drift report shuffled 144 MB and read 235 MB of shuffled data for 0.02 GB of changing input.
Evidence: Policies were read and made distinct once for the bin edges and again for the shares. The shares were counted twice, as the totals had a branch of their own (31 and 30 task seconds).
Fix: Both tables are counted per value once. Bin edges, totals and shares all come from these counts, and quantile edges can take counted values. Only the totals are broadcast, one row per feature.
Effect: at 1 GB of input CPU 988 -> 475 s, shuffle 1.41 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.20 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 369 -> 370 MB; at 6 GB of input CPU 5341 -> 1020 s, shuffle 8.47 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 1.21 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1129 -> 364 s, shuffle 1.41 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.20 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 369 -> 370 MB.

@@ -35,15 +35,17 @@ def quantile_edges(
     columns: list[str],
     q: int = 10,
     fallback: str = "midpoint",
+    count: str | None = None,
 ) -> dict[str, list[float]]:
     """Distinct linearly interpolated quantiles at 0, 1/q, ..., 1 per column,
     ignoring missing values. With fewer than three distinct edges the edges are
     the distinct values of (min, midpoint, max). Returns {column: edges}; a
-    column with no value maps to an empty list. Only the (columns x q) quantile
-    values reach the Spark driver.
+    column with no value maps to an empty list. Each row stands for as many rows as
+    its column `count` says, if given. Only the (columns x q) quantile values reach
+    the Spark driver.
     """
     probs = even_probs(q)
-    qs = exact_quantiles(long_values(df, columns), "value", probs, ["feature"]).collect()
+    qs = exact_quantiles(long_values(df, columns, [count] if count else None), "value", probs, ["feature"], count).collect()
     by_feature: dict[str, dict[float, float]] = {}
     for r in qs:
         by_feature.setdefault(r["feature"], {})[r["p"]] = r["q"]

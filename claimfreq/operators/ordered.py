@@ -268,10 +268,11 @@ def exact_quantiles(
     value: str,
     probs: list[float],
     partition_by: list[str] | tuple[str, ...] = (),
+    count: str | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles at position p*(n-1) of the sorted non-null
-    values, per group. Returns a small materialised table (partition_by..., p,
-    n, q).
+    values, per group. Each row stands for as many rows as its column `count` says, if
+    given. Returns a small materialised table (partition_by..., p, n, q).
 
     Values are first counted per distinct value, combined before the shuffle. While
     there are too many to read off directly, those between the wanted ranks are merged;
@@ -279,10 +280,10 @@ def exact_quantiles(
     """
     partition_by = list(partition_by)
     counts = (
-        df.select(*partition_by, F.col(value).cast("double").alias("_v"))
+        df.select(*partition_by, F.col(value).cast("double").alias("_v"), *([F.col(count).alias("_n")] if count else []))
         .filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
         .groupBy(*partition_by, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg((F.sum("_n") if count else F.count(F.lit(1))).alias("_c"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     schema = T.StructType(

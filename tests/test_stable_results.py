@@ -9,7 +9,7 @@ from statistics import correlation
 import pytest
 from pyspark.sql import functions as F
 
-from claimfreq.operators import boosting, evaluate, profile, split
+from claimfreq.operators import boosting, drift, evaluate, profile, split
 from claimfreq.sources import tables
 
 
@@ -58,3 +58,27 @@ def test_correlations_use_the_rows_that_have_both_values(spark):
             else:
                 assert got[a, b] == pytest.approx(correlation(x, y))
     assert all(r["r"] is None for r in profile.correlation_matrix(df.limit(0)).collect())
+
+
+def test_drift_reads_each_table_once_and_handles_odd_rows(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    table = lambda rows: spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "age double, power long, fuel string")
+    base = table([(20.0, 4, "gas"), (20.0, 4, "gas"), (30.0, 4, None), (math.nan, None, ""), (None, 4, "gas")])
+    new = table([(10.0, 4, "gas"), (25.0, 5, "oil"), (math.nan, None, None), (30.0, 4, "")])
+    got = {r["feature"]: r for r in drift.feature_drift(base, new, ["age", "power"], ["fuel"], q=2).collect()}
+    assert reads.value == 9
+    assert [got[f]["missing_base"] for f in ("age", "power", "fuel")] == [0.4, 0.2, 0.2]
+    assert [got[f]["missing_new"] for f in ("age", "power", "fuel")] == [0.25, 0.25, 0.25]
+    assert [got[f]["unseen_new"] for f in ("age", "power", "fuel")] == [0.25, 0.25, 0.25]
+    psi = lambda shares: sum((n - b) * math.log(n / b) for b, n in shares)
+    # the ages' median is their minimum, so the bins are those of 20, 25 and 30
+    assert got["age"]["psi"] == pytest.approx(psi([(0.4, 0.25), (0.4, 0.5), (0.2, 0.25)]))
+    assert got["power"]["psi"] == pytest.approx(psi([(0.2, 0.25), (0.8, 0.75)]))
+    assert got["fuel"]["psi"] == pytest.approx(psi([(0.2, 0.25), (0.6, 0.25), (0.2, 0.25), (1e-4, 0.25)]))
+    empty = drift.feature_drift(base, new.limit(0), ["age", "power"], ["fuel"]).collect()
+    assert len(empty) == 3 and all(r["psi"] is None and r["unseen_new"] is None and r["missing_base"] is not None for r in empty)
