@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimfreq.llm import decontaminate, importance, line_dedup, lm_score, minhash, packing, toxicity, vector_dedup, warc, wavelet
-from claimfreq.llm.components import connected_components
+from claimfreq.llm.components import connected_components, link_buckets
 from claimfreq.llm.tokens import Encoder, read_tokenizer
 from claimfreq.llm.workspace import Workspace
 from claimfreq.sources.tables import checkpoint_dir
@@ -382,3 +382,22 @@ def test_columns_named_like_the_operators_own(spark):
 def test_rows_without_words_all_stay(spark):
     docs = frame(spark, ["\n", "\n", "\t \r", "", None, "a b", "a b"], [1, 1, 2, 3, 4, 5, 5])
     assert sorted(r.doc_id for r in minhash.distinct_documents(docs).collect()) == [1, 1, 2, 3, 4, 5]
+
+
+def test_large_bucket_is_shared_among_tasks_and_loses_no_link(spark):
+    """The even and the odd of 600 nodes are linked among themselves, all in one bucket."""
+    plans = []
+
+    def confirm(pairs):
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return pairs.where("(b - a) % 2 = 0")
+
+    members = spark.range(600).selectExpr("0L as bucket", "id as node", "1L as copies")
+    few = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        linked = link_buckets(Workspace(spark, "halves"), members, confirm).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", few)
+    assert sorted(map(tuple, linked)) == [(i, i % 2) for i in range(600)]
+    assert all(re.search(r"hashpartitioning\(bucket#\d+L, slice#\d+L", x) for x in plans)
